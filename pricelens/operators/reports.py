@@ -21,10 +21,10 @@ def _size(c: Column) -> Column:
     return F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0)).cast("bigint")
 
 
-def item_rate_rows(rates_col: Column = F.col("negotiated_rates")) -> Column:
+def item_rate_rows(rates_col: str = "negotiated_rates") -> Column:
     """Rate rows an item gives: the sum over blocks of prices times ids."""
     total = F.aggregate(
-        rates_col,
+        F.col(rates_col),
         F.lit(0).cast("bigint"),
         lambda acc, b: acc
         + F.when(b.isNull(), F.lit(0).cast("bigint")).otherwise(

@@ -47,7 +47,7 @@ def normalize_keys(text: Column) -> Column:
     """
     rewritten = text
     for key in schemas.KNOWN_KEYS:
-        rewritten = F.regexp_replace(rewritten, rf'(?i)"{key}"(\s*):', f'"{key}"$1')
+        rewritten = F.regexp_replace(rewritten, rf'(?i)"{key}"(\s*):', f'"{key}"$1:')
     return F.when(text.rlike(_KEY_WITH_UPPER), rewritten).otherwise(text)
 
 
