@@ -449,3 +449,62 @@ def publish_exports(spark: SparkSession, base: str, bucket_uri: str | None = Non
     local = new_run_dir(spark, "local_exports")
     return publish(spark, _rates(spark, base), _providers(spark, base), local, bucket, prefix,
                    keep_local)
+
+
+# ----------------------------------------------------------------- runs
+
+def merge_latest_plan_rates(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
+    from pricelens.plans.runs import merge_latest_plan_rates as merge
+
+    return merge(spark, base, store_dir or new_run_dir(spark, "plan_rates"))
+
+
+def resume_staging_after_stop(spark: SparkSession, base: str, store_dir: str | None = None,
+                              stop_after: int | None = None) -> DataFrame:
+    """Stage and flatten file by file; a rerun on the same store resumes."""
+    from pricelens.plans.runs import stage_files
+
+    return stage_files(spark, base, store_dir or new_run_dir(spark, "staging"),
+                       stop_after=stop_after)
+
+
+def process_rate_files(spark: SparkSession, base: str, out_dir: str | None = None,
+                       bucket_uri: str | None = None) -> DataFrame:
+    from pricelens.plans.runs import process_rate_files as run
+
+    return run(spark, base, out_dir or new_run_dir(spark, "run"), bucket_uri)
+
+
+# ----------------------------------------------------------------- streaming
+
+def _table_path(base: str, name: str) -> tuple[str, str]:
+    """A landed table as a stream source: the folder and its file-name pattern."""
+    return base.rstrip("/"), f"{name}*.parquet"
+
+
+def stream_flatten_rates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    from pricelens.streaming.jobs import stream_flatten_rates as run
+
+    return run(spark, _table_path(base, "item_elements"), out_dir or new_run_dir(spark, "stream_rates"))
+
+
+def stream_latest_fetch_outcomes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    from pricelens.streaming.jobs import stream_latest_fetch_outcomes as run
+
+    return run(spark, _table_path(base, "ref_fetches"), out_dir or new_run_dir(spark, "stream_fetches"))
+
+
+def stream_rate_rows_by_landing_day(spark: SparkSession, base: str,
+                                    out_dir: str | None = None) -> DataFrame:
+    from pricelens.streaming.jobs import stream_rate_rows_by_landing_day as run
+
+    return run(spark, _table_path(base, "item_elements"), read_table(spark, base, "mrf_files"),
+               out_dir or new_run_dir(spark, "stream_days"))
+
+
+def stream_resolve_provider_groups(spark: SparkSession, base: str,
+                                   out_dir: str | None = None) -> DataFrame:
+    from pricelens.streaming.jobs import stream_resolve_provider_groups as run
+
+    return run(spark, _table_path(base, "ref_elements"), _table_path(base, "ref_fetches"),
+               out_dir or new_run_dir(spark, "stream_refs"))

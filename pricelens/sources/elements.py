@@ -54,10 +54,14 @@ def normalize_keys(text: Column) -> Column:
 def distinct_elements(elements: DataFrame) -> DataFrame:
     """One row per ``(source_file, idx)``; staged copies count once.
 
-    This is a shuffle on ``(source_file, idx)``, which spreads even a single
-    huge document evenly, with map-side de-duplication first.
+    The shuffle on ``(source_file, idx)`` spreads even one huge document
+    evenly.  Its partition count is ``spark.sql.shuffle.partitions`` rather
+    than an adaptive one: decoding after it is CPU-heavy per byte, and
+    adaptive coalescing sized by compressed bytes would pack the JSON text
+    into too few tasks.  Size that setting for the element table.
     """
-    return elements.dropDuplicates(["source_file", "idx"])
+    n = int(elements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return elements.repartition(n, "source_file", "idx").dropDuplicates(["source_file", "idx"])
 
 
 def _group_ok(g: Column) -> Column:
@@ -99,10 +103,23 @@ def _reason(text: Column, parsed_ok: Column, types_ok: Column) -> Column:
     )
 
 
+def _parse_once(elements: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the parsed struct as a column that later filters and projections
+    read instead of re-parsing.
+
+    Exploding a one-element array is a barrier the optimizer does not inline
+    through; without it, the parse would be copied into every predicate and
+    projection that reads the struct, and run several times per element.
+    """
+    return elements.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_items(elements: DataFrame) -> DataFrame:
     """Parse item elements; adds ``item`` (parsed struct), ``valid`` and ``reason``."""
-    parsed = elements.withColumn(
-        "item", F.from_json(normalize_keys(F.col("element")), schemas.ITEM_PARSE, _JSON_OPTIONS)
+    parsed = _parse_once(
+        elements,
+        "item",
+        F.from_json(normalize_keys(F.col("element")), schemas.ITEM_PARSE, _JSON_OPTIONS),
     )
     item = F.col("item")
     parsed_ok = item.isNotNull() & item[schemas.CORRUPT].isNull()
@@ -123,7 +140,8 @@ def parse_items(elements: DataFrame) -> DataFrame:
 
 def parse_references(elements: DataFrame) -> DataFrame:
     """Parse reference elements; adds ``ref`` (parsed struct), ``valid`` and ``reason``."""
-    parsed = elements.withColumn(
+    parsed = _parse_once(
+        elements,
         "ref",
         F.from_json(normalize_keys(F.col("element")), schemas.REFERENCE_PARSE, _JSON_OPTIONS),
     )
@@ -160,21 +178,23 @@ def valid_items(item_elements: DataFrame) -> DataFrame:
     billing_code_type_version, billing_code, description (text or NULL) and
     negotiated_rates (parsed blocks with variant leaves).
     """
+    return valid_items_from_parsed(parse_items(distinct_elements(item_elements)))
+
+
+def valid_items_from_parsed(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The valid rows of :func:`parse_items` output, as in :func:`valid_items`."""
     it = F.col("item")
-    return (
-        parse_items(distinct_elements(item_elements))
-        .where("valid")
-        .select(
-            "source_file",
-            "idx",
-            json_text(it["negotiation_arrangement"]).alias("negotiation_arrangement"),
-            json_text(it["name"]).alias("name"),
-            json_text(it["billing_code_type"]).alias("billing_code_type"),
-            json_text(it["billing_code_type_version"]).alias("billing_code_type_version"),
-            json_text(it["billing_code"]).alias("billing_code"),
-            json_text(it["description"]).alias("description"),
-            it["negotiated_rates"].alias("negotiated_rates"),
-        )
+    return parsed.where("valid").select(
+        "source_file",
+        "idx",
+        *(extra or []),
+        json_text(it["negotiation_arrangement"]).alias("negotiation_arrangement"),
+        json_text(it["name"]).alias("name"),
+        json_text(it["billing_code_type"]).alias("billing_code_type"),
+        json_text(it["billing_code_type_version"]).alias("billing_code_type_version"),
+        json_text(it["billing_code"]).alias("billing_code"),
+        json_text(it["description"]).alias("description"),
+        it["negotiated_rates"].alias("negotiated_rates"),
     )
 
 

@@ -38,8 +38,11 @@ def location_outcomes(fetches: DataFrame) -> DataFrame:
     resolved (bool) and body_groups (decoded provider groups when resolved).
     """
     latest = latest_attempts(fetches)
-    parsed = latest.withColumn(
-        "_parsed", F.when(F.col("http_status") == 200, parse_body(F.col("body")))
+    parsed = latest.select(
+        "*",
+        F.explode(F.array(F.when(F.col("http_status") == 200, parse_body(F.col("body"))))).alias(
+            "_parsed"
+        ),
     )
     resolved = F.coalesce(
         (F.col("http_status") == 200) & body_resolves(F.col("_parsed"), F.col("body")),
