@@ -51,19 +51,28 @@ BLOCK_PARSE = (
     f"provider_groups: array<{GROUP_PARSE}>>"
 )
 
-ITEM_PARSE = (
-    "negotiation_arrangement variant, name variant, billing_code_type variant, "
-    "billing_code_type_version variant, billing_code variant, description variant, "
-    f"negotiated_rates array<{BLOCK_PARSE}>, {CORRUPT} string"
+ITEM_FIELDS = (
+    "negotiation_arrangement: variant, name: variant, billing_code_type: variant, "
+    "billing_code_type_version: variant, billing_code: variant, description: variant, "
+    f"negotiated_rates: array<{BLOCK_PARSE}>"
 )
 
-REFERENCE_PARSE = (
-    f"provider_group_id bigint, location variant, provider_groups array<{GROUP_PARSE}>, "
-    f"{CORRUPT} string"
+REFERENCE_FIELDS = (
+    f"provider_group_id: bigint, location: variant, provider_groups: array<{GROUP_PARSE}>"
+)
+
+ITEM_PARSE = f"struct<{ITEM_FIELDS}, {CORRUPT}: string>"
+
+REFERENCE_PARSE = f"struct<{REFERENCE_FIELDS}, {CORRUPT}: string>"
+
+# A whole document, read at once (small documents only).
+DOCUMENT_PARSE = (
+    f"provider_references array<struct<{REFERENCE_FIELDS}>>, "
+    f"in_network array<struct<{ITEM_FIELDS}>>"
 )
 
 # A fetched body: only its provider groups are used.
-BODY_PARSE = f"provider_groups array<{GROUP_PARSE}>, {CORRUPT} string"
+BODY_PARSE = f"struct<provider_groups: array<{GROUP_PARSE}>, {CORRUPT}: string>"
 
 # Flat tables.
 RATE_COLUMNS = (

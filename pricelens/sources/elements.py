@@ -114,6 +114,20 @@ def _parse_once(elements: DataFrame, name: str, parsed: Column) -> DataFrame:
     return elements.select("*", F.explode(F.array(parsed)).alias(name))
 
 
+def item_types_ok(item: Column) -> Column:
+    """Every used field of a parsed item has its JSON type (see module doc)."""
+    return F.coalesce(
+        is_json_text(item["negotiation_arrangement"])
+        & is_json_text(item["name"])
+        & is_json_text(item["billing_code_type"])
+        & is_json_text(item["billing_code_type_version"])
+        & is_json_number_or_text(item["billing_code"])
+        & is_json_text(item["description"])
+        & all_true(item["negotiated_rates"], _block_ok),
+        F.lit(False),
+    )
+
+
 def parse_items(elements: DataFrame) -> DataFrame:
     """Parse item elements; adds ``item`` (parsed struct), ``valid`` and ``reason``."""
     parsed = _parse_once(
@@ -123,18 +137,9 @@ def parse_items(elements: DataFrame) -> DataFrame:
     )
     item = F.col("item")
     parsed_ok = item.isNotNull() & item[schemas.CORRUPT].isNull()
-    types_ok = (
-        is_json_text(item["negotiation_arrangement"])
-        & is_json_text(item["name"])
-        & is_json_text(item["billing_code_type"])
-        & is_json_text(item["billing_code_type_version"])
-        & is_json_number_or_text(item["billing_code"])
-        & is_json_text(item["description"])
-        & all_true(item["negotiated_rates"], _block_ok)
-    )
-    valid = parsed_ok & F.coalesce(types_ok, F.lit(False))
-    return parsed.withColumn("valid", valid).withColumn(
-        "reason", _reason(F.col("element"), parsed_ok, F.coalesce(types_ok, F.lit(False)))
+    types_ok = item_types_ok(item)
+    return parsed.withColumn("valid", parsed_ok & types_ok).withColumn(
+        "reason", _reason(F.col("element"), parsed_ok, types_ok)
     )
 
 
