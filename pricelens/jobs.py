@@ -508,3 +508,53 @@ def stream_resolve_provider_groups(spark: SparkSession, base: str,
 
     return run(spark, _table_path(base, "ref_elements"), _table_path(base, "ref_fetches"),
                out_dir or new_run_dir(spark, "stream_refs"))
+
+
+# ----------------------------------------------------------------- remote fetches
+
+def _remote_locations(spark: SparkSession, base: str) -> DataFrame:
+    refs = _refs(spark, base)
+    return references.remote_references(refs).select("location").distinct()
+
+
+def fetch_remote_references(spark: SparkSession, base: str, store: str | None = None,
+                            fetch=None, max_concurrent: int = 200) -> DataFrame:
+    """Fetch every distinct remote location once and store the outcome first;
+    a rerun with the same store fetches only what it lacks."""
+    from pricelens.sources.remote import fetch_and_store, http_get
+
+    return fetch_and_store(spark, _remote_locations(spark, base),
+                           store or new_run_dir(spark, "fetches"), fetch or http_get,
+                           max_concurrent)
+
+
+def refetch_failed_locations(spark: SparkSession, base: str, rounds: int = 3,
+                             backoff_seconds: float = 0.5, fetch=None,
+                             store: str | None = None) -> DataFrame:
+    """Retry locations whose latest attempt failed, in rounds with exponential
+    backoff, then resolve provider groups with the new attempts added."""
+    from pricelens.plans.retry import refetch_and_resolve
+    from pricelens.sources.remote import http_get
+
+    return refetch_and_resolve(spark, _refs(spark, base), _fetches(spark, base),
+                               store or new_run_dir(spark, "refetch"), rounds, backoff_seconds,
+                               fetch or http_get)
+
+
+# ----------------------------------------------------------------- models
+
+def rate_prediction_model(spark: SparkSession, base: str, seed: int = 11) -> DataFrame:
+    """Train on 80% of matched rates, score the held-out 20% and flag unusual
+    prices (more than three times above or below the prediction)."""
+    from pricelens.operators import models
+
+    rows = models.rate_training_rows(_matched(spark, base))
+    train, test = rows.randomSplit([0.8, 0.2], seed=seed)
+    model = models.rate_model(train)
+    return models.flag_unusual(model, test)
+
+
+def provider_rate_clusters(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    from pricelens.operators import models
+
+    return models.provider_clusters(_npi_rates(spark, base), k=k)
