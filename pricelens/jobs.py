@@ -517,6 +517,10 @@ def _remote_locations(spark: SparkSession, base: str) -> DataFrame:
     return references.remote_references(refs).select("location").distinct()
 
 
+def fetch_health_by_host(spark: SparkSession, base: str) -> DataFrame:
+    return reports.fetch_health_by_host(_remote_locations(spark, base), _fetches(spark, base))
+
+
 def fetch_remote_references(spark: SparkSession, base: str, store: str | None = None,
                             fetch=None, max_concurrent: int = 200) -> DataFrame:
     """Fetch every distinct remote location once and store the outcome first;

@@ -456,3 +456,43 @@ def npi_values(values: DataFrame) -> DataFrame:
     return values.groupBy("raw").agg(
         F.first("npi_text").alias("npi_text"), F.count(F.lit(1)).alias("occurrences")
     ).select("raw", "npi_text", is_kept_npi(F.col("npi_text")).alias("kept"), "occurrences")
+
+
+def fetch_health_by_host(locations: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per host of the referenced locations: locations, attempts, retried
+    locations, timeouts (attempts without a status), failed locations (latest
+    attempt does not resolve, or never fetched) and late rows (attempts whose
+    fetched_at is earlier than that of an attempt stored before them).
+
+    ``locations`` has location (distinct, non-empty).  The window that finds
+    late rows runs per location over its attempts, which are few.
+    """
+    from pricelens.sources.fetches import location_outcomes
+
+    host = F.lower(F.call_function("try_parse_url", F.col("location"), F.lit("HOST")))
+    locs = locations.select("location", host.alias("host"))
+    earlier = Window.partitionBy("location").orderBy("fetch_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    attempts = fetches.join(locations, "location", "left_semi").select(
+        "location", "http_status",
+        (F.col("fetched_at") < F.max("fetched_at").over(earlier)).alias("late"),
+    )
+    per_loc = attempts.groupBy("location").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("http_status").isNull(), 1)).alias("timeouts"),
+        F.count(F.when(F.col("late"), 1)).alias("late_rows"),
+    )
+    resolved = location_outcomes(fetches.join(locations, "location", "left_semi")).select(
+        "location", "resolved"
+    )
+    rows = locs.join(per_loc, "location", "left").join(resolved, "location", "left")
+    z = F.lit(0).cast("bigint")
+    return rows.groupBy("host").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.coalesce(F.sum("attempts"), z).cast("bigint").alias("attempts"),
+        F.count(F.when(F.col("attempts") > 1, 1)).alias("retried"),
+        F.coalesce(F.sum("timeouts"), z).cast("bigint").alias("timeouts"),
+        F.count(F.when(~F.coalesce("resolved", F.lit(False)), 1)).alias("failed"),
+        F.coalesce(F.sum("late_rows"), z).cast("bigint").alias("late_rows"),
+    )
