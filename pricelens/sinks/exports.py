@@ -100,11 +100,18 @@ def write_rates_by_code(rates: DataFrame, out_dir: str, mode: str = "overwrite",
     w.option("maxRecordsPerFile", max_records_per_file).partitionBy("code_key").csv(out_dir)
 
 
+def _text_defaults(df: DataFrame, numeric: tuple[str, ...]) -> DataFrame:
+    # The exports hold no NULLs; Spark reads an empty field, quoted or not, as
+    # NULL, so the text defaults are put back.
+    return df.select(
+        *[F.col(c) if c in numeric else F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns]
+    )
+
+
 def read_rates_export(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read a per-code rate export back with fixed types (never inferred)."""
-    return _reader(spark).schema(f"{RATE_FILE_SCHEMA}, code_key string").csv(out_dir).drop(
-        "code_key"
-    )
+    raw = _reader(spark).schema(f"{RATE_FILE_SCHEMA}, code_key string").csv(out_dir).drop("code_key")
+    return _text_defaults(raw, ("provider_reference", "negotiated_rate"))
 
 
 def rows_per_code(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -120,7 +127,8 @@ def write_provider_groups(providers: DataFrame, out_dir: str) -> None:
 
 
 def read_provider_groups(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _reader(spark).schema(PROVIDER_FILE_SCHEMA).csv(out_dir)
+    raw = _reader(spark).schema(PROVIDER_FILE_SCHEMA).csv(out_dir)
+    return _text_defaults(raw, ("provider_group_id",))
 
 
 def write_references_json(resolved_refs: DataFrame, out_dir: str) -> None:
