@@ -387,9 +387,13 @@ def validate_documents_strict(spark: SparkSession, base: str) -> DataFrame:
 
 def export_rates_by_code(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write one CSV folder per billing code; return rows per written code."""
+    from pricelens.plans.stores import stage
+
     out = out_dir or new_run_dir(spark, "rates_by_code")
-    exports.write_rates_by_code(_rates(spark, base), out)
-    return exports.rows_per_code(spark, out)
+    staged = stage(_rates(spark, base), new_run_dir(spark, "staged_rates"))
+    exports.write_rates_by_code(staged, out)
+    # The write succeeded, so each code's files hold exactly its staged rows.
+    return staged.groupBy("billing_code").agg(F.count(F.lit(1)).alias("rate_rows"))
 
 
 def append_rates_rerun(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -128,27 +128,52 @@ _CODE_KEY = ["billing_code", "billing_code_type", "negotiated_type"]
 
 
 def rate_stats_by_code(rates: DataFrame) -> DataFrame:
-    """Rate distribution per billing code, code type and price type."""
-    stats = rates.groupBy(*_CODE_KEY).agg(
-        F.count(F.lit(1)).alias("rate_rows"),
-        F.min("negotiated_rate").alias("min_rate"),
-        F.max("negotiated_rate").alias("max_rate"),
-        F.avg("negotiated_rate").alias("mean_rate"),
-        F.count_distinct("source_file", "provider_reference").alias("providers"),
-    )
-    med = exact_median(rates, _CODE_KEY, "negotiated_rate", "median_rate")
+    """Rate distribution per billing code, code type and price type.
+
+    One aggregation at (code, provider, rate) grain feeds both the statistics
+    and the exact median, so the rates are computed and shuffled once (the
+    shared exchange is reused); distinct providers come from a two-level
+    aggregation instead of a distinct-count expansion.
+    """
+    base = rates.groupBy(*_CODE_KEY, "source_file", "provider_reference", "negotiated_rate").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    per_provider = base.groupBy(*_CODE_KEY, "source_file", "provider_reference").agg(
+        F.sum("c").alias("c"),
+        F.min("negotiated_rate").alias("lo"),
+        F.max("negotiated_rate").alias("hi"),
+        F.sum(F.col("negotiated_rate") * F.col("c")).alias("s"),
+    )
+    stats = per_provider.groupBy(*_CODE_KEY).agg(
+        F.sum("c").cast("bigint").alias("rate_rows"),
+        F.min("lo").alias("min_rate"),
+        F.max("hi").alias("max_rate"),
+        (F.sum("s") / F.sum("c")).alias("mean_rate"),
+        F.count(F.lit(1)).alias("providers"),
+    )
+    med = exact_median(base, _CODE_KEY, "negotiated_rate", "median_rate", weight="c")
     return stats.join(med, _CODE_KEY, "left").select(
         *_CODE_KEY, "rate_rows", "min_rate", "max_rate", "mean_rate", "median_rate", "providers"
     )
 
 
 def provider_rate_range(npi_rates: DataFrame) -> DataFrame:
-    """Lowest and highest rate per NPI, code, code type and price type."""
-    return npi_rates.groupBy("npi", *_CODE_KEY).agg(
-        F.count(F.lit(1)).alias("rate_rows"),
-        F.min("negotiated_rate").alias("min_rate"),
-        F.max("negotiated_rate").alias("max_rate"),
-        F.count_distinct("source_file").alias("documents"),
+    """Lowest and highest rate per NPI, code, code type and price type.
+
+    Aggregated per document first, then per key, so distinct documents need
+    no distinct-count expansion.
+    """
+    key = ["npi", *_CODE_KEY]
+    per_doc = npi_rates.groupBy(*key, "source_file").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.min("negotiated_rate").alias("lo"),
+        F.max("negotiated_rate").alias("hi"),
+    )
+    return per_doc.groupBy(*key).agg(
+        F.sum("c").cast("bigint").alias("rate_rows"),
+        F.min("lo").alias("min_rate"),
+        F.max("hi").alias("max_rate"),
+        F.count(F.lit(1)).alias("documents"),
     ).withColumn("spread", F.col("max_rate") - F.col("min_rate"))
 
 
@@ -399,17 +424,24 @@ def registry_match_rate_by_file(provider_rows: DataFrame, registry: DataFrame) -
 
 
 def rates_by_group(matched: DataFrame, group: Column, name: str, with_range: bool) -> DataFrame:
-    """Rates per (group, code, code type, price type) over matched rates."""
-    keyed = matched.select(
+    """Rates per (group, code, code type, price type) over matched rates.
+
+    One aggregation at (key, NPI, rate) grain feeds the counts, distinct NPIs
+    and the exact median, so the matched rows are produced once.
+    """
+    keys = [name, *_CODE_KEY]
+    base = matched.select(
         group.alias(name), "billing_code", "billing_code_type", "negotiated_type",
         "npi", "negotiated_rate",
+    ).groupBy(*keys, "npi", "negotiated_rate").agg(F.count(F.lit(1)).alias("c"))
+    per_npi = base.groupBy(*keys, "npi").agg(
+        F.sum("c").alias("c"), F.min("negotiated_rate").alias("lo"), F.max("negotiated_rate").alias("hi")
     )
-    keys = [name, *_CODE_KEY]
-    aggs = [F.count(F.lit(1)).alias("rate_rows"), F.count_distinct("npi").alias("npis")]
+    aggs = [F.sum("c").cast("bigint").alias("rate_rows"), F.count(F.lit(1)).alias("npis")]
     if with_range:
-        aggs += [F.min("negotiated_rate").alias("min_rate"), F.max("negotiated_rate").alias("max_rate")]
-    stats = keyed.groupBy(*keys).agg(*aggs)
-    med = exact_median(keyed, keys, "negotiated_rate", "median_rate")
+        aggs += [F.min("lo").alias("min_rate"), F.max("hi").alias("max_rate")]
+    stats = per_npi.groupBy(*keys).agg(*aggs)
+    med = exact_median(base, keys, "negotiated_rate", "median_rate", weight="c")
     return stats.join(med, keys, "left")
 
 

@@ -13,6 +13,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No broadcast from plan estimates: row counts grow by orders of magnitude
+    # through the explodes of flattening, which estimates do not see, so a
+    # large rate table could be chosen for broadcast.  AQE broadcasts a side
+    # only once its shuffle output has been measured below this size.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (seen element keys, latest fetch per location) can grow
