@@ -528,3 +528,23 @@ def fetch_health_by_host(locations: DataFrame, fetches: DataFrame) -> DataFrame:
         F.count(F.when(~F.coalesce("resolved", F.lit(False)), 1)).alias("failed"),
         F.coalesce(F.sum("late_rows"), z).cast("bigint").alias("late_rows"),
     )
+
+
+# Registry NPIs with more than one distinct record, stated in SQL (DuckDB
+# dialect) over the landed npi_registry table; GROUP BY treats NULLs as equal.
+REGISTRY_CONFLICTS_SQL = """
+WITH records AS (
+  SELECT npi, provider_organization_name, provider_last_name, provider_first_name,
+         practice_city, practice_state, practice_postal_code, practice_phone,
+         taxonomy_code_1, count(*) AS c
+  FROM npi_registry
+  GROUP BY ALL
+), per_npi AS (
+  SELECT npi, sum(c)::BIGINT AS rows, count(*)::BIGINT AS records
+  FROM records GROUP BY npi HAVING count(*) >= 2
+), phones AS (
+  SELECT npi, count(DISTINCT practice_phone)::BIGINT AS phones FROM npi_registry GROUP BY npi
+)
+SELECT p.npi, p.rows, p.records, ph.phones
+FROM per_npi p JOIN phones ph USING (npi)
+"""

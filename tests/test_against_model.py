@@ -46,3 +46,38 @@ def test_item_count(spark, name):
     assert row["items"] == len(items)
     assert row["invalid"] == len(bad)
     assert row["rate_rows"] == sum(model.flatten_rates(base).values())
+
+
+def test_rate_stats_by_code(spark):
+    import statistics
+    from collections import defaultdict
+
+    base = data_dir("sf0.001")
+    groups, providers = defaultdict(list), defaultdict(set)
+    for row, n in model.flatten_rates(base).items():
+        sf, pr, rate, code, ctype, _, ntype, _, _ = row
+        groups[(code, ctype, ntype)].extend([rate] * n)
+        providers[(code, ctype, ntype)].add((sf, pr))
+    got = {(r["billing_code"], r["billing_code_type"], r["negotiated_type"]): r
+           for r in jobs.rate_stats_by_code(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, rates in groups.items():
+        r = got[k]
+        assert r["rate_rows"] == len(rates)
+        assert r["min_rate"] == min(rates) and r["max_rate"] == max(rates)
+        assert abs(r["mean_rate"] - statistics.fmean(rates)) < 1e-6 * max(1.0, abs(r["mean_rate"]))
+        assert r["median_rate"] == statistics.median(rates)
+        assert r["providers"] == len(providers[k])
+
+
+def test_npi_rates_and_match(spark):
+    base = data_dir("sf0.001")
+    providers = set(model.provider_rows(base))
+    by_ref = {}
+    for sf, gid, npi, tt, tv in providers:
+        by_ref.setdefault((sf, gid), []).append((npi, tt, tv))
+    want = Counter()
+    for row, n in model.flatten_rates(base).items():
+        for npi, tt, tv in by_ref.get((row[0], row[1]), []):
+            want[(row[0], row[1], npi, tt, tv, *row[2:])] += n
+    assert bag(jobs.npi_rates(spark, base)) == want
