@@ -304,8 +304,16 @@ def match_provider_groups(spark: SparkSession, base: str) -> DataFrame:
     return matching.match_provider_groups(_providers(spark, base), _registry(spark, base))
 
 
-def match_rates_to_registry(spark: SparkSession, base: str) -> DataFrame:
-    return matching.sort_matched_rates(_matched(spark, base))
+def match_rates_to_registry(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Matched rates in report order, also written as a sorted CSV with a
+    header (under ``out_dir``, or a fresh folder under the shared folder)."""
+    from pricelens.plans.stores import stage
+
+    out = out_dir or new_run_dir(spark, "matched_rates")
+    staged = stage(_matched(spark, base), f"{out}/_staged")
+    ordered = matching.sort_matched_rates(staged)
+    exports.write_matched_rates(ordered, f"{out}/csv")
+    return ordered
 
 
 def match_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -375,12 +383,23 @@ def file_landing_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def validate_documents_strict(spark: SparkSession, base: str) -> DataFrame:
-    return manifest.validate_documents(
+def validate_documents_strict(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Per document: element counts, invalid elements and whether it passes.
+
+    With ``strict``, computing the result fails the job if any document does
+    not pass, as a strict run would.
+    """
+    report = manifest.validate_documents(
         read_table(spark, base, "ref_elements"),
         read_table(spark, base, "item_elements"),
         _invalid(spark, base),
     )
+    if not strict:
+        return report
+    check = F.when(
+        ~F.col("ok"), F.raise_error(F.concat(F.lit("document failed validation: "), "source_file"))
+    )
+    return report.select("*", check.alias("_check")).drop("_check")
 
 
 # ----------------------------------------------------------------- exports
@@ -390,7 +409,13 @@ def export_rates_by_code(spark: SparkSession, base: str, out_dir: str | None = N
     from pricelens.plans.stores import stage
 
     out = out_dir or new_run_dir(spark, "rates_by_code")
-    staged = stage(_rates(spark, base), new_run_dir(spark, "staged_rates"))
+    run = new_run_dir(spark, "rates_run")
+    items = _items(spark, base)
+    staged = stage(flatten.flatten_rates(items), f"{run}/rates")
+    # The run's item count (items giving no rows included) and its quarantine.
+    stage(reports.item_count(items, _invalid(spark, base).where(
+        F.col("section") == elements.ITEMS)), f"{run}/item_count")
+    stage(_invalid(spark, base), f"{run}/quarantine")
     exports.write_rates_by_code(staged, out)
     # The write succeeded, so each code's files hold exactly its staged rows.
     return staged.groupBy("billing_code").agg(F.count(F.lit(1)).alias("rate_rows"))

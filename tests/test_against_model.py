@@ -81,3 +81,45 @@ def test_npi_rates_and_match(spark):
         for npi, tt, tv in by_ref.get((row[0], row[1]), []):
             want[(row[0], row[1], npi, tt, tv, *row[2:])] += n
     assert bag(jobs.npi_rates(spark, base)) == want
+
+
+def test_approximate_statistics_within_bounds(spark):
+    import math
+    from collections import defaultdict
+
+    base = data_dir("sf0.01")
+    groups = defaultdict(list)
+    for row, n in model.flatten_rates(base).items():
+        groups[(row[3], row[4], row[6])].extend([row[2]] * n)
+    for r in jobs.approx_rate_quantiles_by_code(spark, base).collect():
+        rates = sorted(groups[(r["billing_code"], r["billing_code_type"], r["negotiated_type"])])
+        n = len(rates)
+        assert r["rate_rows"] == n
+        tol = math.ceil(0.01 * n)
+        for q, v in ((0.1, r["p10"]), (0.5, r["p50"]), (0.9, r["p90"])):
+            k = math.ceil(q * n)
+            lo, hi = max(1, k - tol), min(n, k + tol)
+            assert rates[lo - 1] <= v <= rates[hi - 1]
+    exact = Counter()
+    npis = defaultdict(set)
+    for row in jobs.npi_rates(spark, base).collect():
+        npis[(row["billing_code"], row["billing_code_type"])].add(row["npi"])
+    for r in jobs.approx_distinct_npis_by_code(spark, base).collect():
+        true = len(npis[(r["billing_code"], r["billing_code_type"])])
+        if true < 100:
+            assert r["npis"] == true
+        else:
+            assert abs(r["npis"] - true) <= 0.05 * true
+
+
+def test_sample_is_a_reproducible_sub_bag(spark):
+    import math
+
+    base = data_dir("sf0.01")
+    full = bag(jobs.flatten_rates(spark, base))
+    n = sum(full.values())
+    one = bag(jobs.sample_rate_audit(spark, base, fraction=0.05, seed=3))
+    two = bag(jobs.sample_rate_audit(spark, base, fraction=0.05, seed=3))
+    assert one == two
+    assert not (one - full)
+    assert abs(sum(one.values()) - n * 0.05) <= 4 * math.sqrt(n * 0.05) + 10
