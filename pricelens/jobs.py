@@ -582,7 +582,10 @@ def rate_prediction_model(spark: SparkSession, base: str, seed: int = 11) -> Dat
     from pricelens.operators import models
 
     rows = models.rate_training_rows(_matched(spark, base))
-    train, test = rows.randomSplit([0.8, 0.2], seed=seed)
+    # A hash of the row, not randomSplit: the split must not change if a lost
+    # partition is recomputed with its rows in another order.
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(10))
+    train, test = rows.where(bucket < 8), rows.where(bucket >= 8)
     model = models.rate_model(train)
     return models.flag_unusual(model, test)
 

@@ -123,3 +123,16 @@ def test_sample_is_a_reproducible_sub_bag(spark):
     assert one == two
     assert not (one - full)
     assert abs(sum(one.values()) - n * 0.05) <= 4 * math.sqrt(n * 0.05) + 10
+
+
+def test_rate_model_beats_the_mean_on_held_out_rows(spark):
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.01")
+    scored = jobs.rate_prediction_model(spark, base)
+    errs = scored.select(
+        F.avg((F.log1p("negotiated_rate") - F.log1p("predicted_rate")) ** 2).alias("model"),
+    ).first()["model"]
+    mean = scored.select(F.avg(F.log1p("negotiated_rate"))).first()[0]
+    base_err = scored.select(F.avg((F.log1p("negotiated_rate") - F.lit(mean)) ** 2)).first()[0]
+    assert errs < base_err
