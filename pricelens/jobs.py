@@ -405,17 +405,32 @@ def validate_documents_strict(spark: SparkSession, base: str, strict: bool = Fal
 # ----------------------------------------------------------------- exports
 
 def export_rates_by_code(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Write one CSV folder per billing code; return rows per written code."""
+    """Write one CSV folder per billing code; return rows per written code.
+
+    Items are parsed once into a staged table, from which the rates, the
+    run's item count (items giving no rows included) and the quarantined
+    elements are all taken.
+    """
     from pricelens.plans.stores import stage
 
     out = out_dir or new_run_dir(spark, "rates_by_code")
     run = new_run_dir(spark, "rates_run")
-    items = _items(spark, base)
+    parsed = stage(
+        elements.parse_items(elements.distinct_elements(read_table(spark, base, "item_elements")))
+        .select("source_file", "idx", "item", "valid", "reason",
+                F.when(~F.col("valid"), F.col("element")).alias("element")),
+        f"{run}/parsed_items",
+    )
+    items = elements.valid_items_from_parsed(parsed)
+    invalid_items = parsed.where(~F.col("valid")).select(
+        F.lit(elements.ITEMS).alias("section"), "source_file", "idx", "element", "reason")
+    invalid_refs = elements.parse_references(
+        elements.distinct_elements(read_table(spark, base, "ref_elements"))
+    ).where(~F.col("valid")).select(
+        F.lit(elements.REFERENCES).alias("section"), "source_file", "idx", "element", "reason")
+    stage(invalid_refs.unionByName(invalid_items), f"{run}/quarantine")
+    stage(reports.item_count(items, invalid_items), f"{run}/item_count")
     staged = stage(flatten.flatten_rates(items), f"{run}/rates")
-    # The run's item count (items giving no rows included) and its quarantine.
-    stage(reports.item_count(items, _invalid(spark, base).where(
-        F.col("section") == elements.ITEMS)), f"{run}/item_count")
-    stage(_invalid(spark, base), f"{run}/quarantine")
     exports.write_rates_by_code(staged, out)
     # The write succeeded, so each code's files hold exactly its staged rows.
     return staged.groupBy("billing_code").agg(F.count(F.lit(1)).alias("rate_rows"))
