@@ -595,8 +595,10 @@ def rate_prediction_model(spark: SparkSession, base: str, seed: int = 11) -> Dat
     """Train on 80% of matched rates, score the held-out 20% and flag unusual
     prices (more than three times above or below the prediction)."""
     from pricelens.operators import models
+    from pricelens.plans.stores import stage
 
-    rows = models.rate_training_rows(_matched(spark, base))
+    # Fitting scans its input many times; stage it once to cut the lineage.
+    rows = stage(models.rate_training_rows(_matched(spark, base)), new_run_dir(spark, "rate_model"))
     # A hash of the row, not randomSplit: the split must not change if a lost
     # partition is recomputed with its rows in another order.
     bucket = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(10))
@@ -607,5 +609,8 @@ def rate_prediction_model(spark: SparkSession, base: str, seed: int = 11) -> Dat
 
 def provider_rate_clusters(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     from pricelens.operators import models
+    from pricelens.plans.stores import stage
 
-    return models.provider_clusters(_npi_rates(spark, base), k=k)
+    # k-means scans its input many times; stage it once to cut the lineage.
+    rows = stage(_npi_rates(spark, base), new_run_dir(spark, "rate_clusters"))
+    return models.provider_clusters(rows, k=k)
