@@ -136,3 +136,46 @@ def test_rate_model_beats_the_mean_on_held_out_rows(spark):
     mean = scored.select(F.avg(F.log1p("negotiated_rate"))).first()[0]
     base_err = scored.select(F.avg((F.log1p("negotiated_rate") - F.lit(mean)) ** 2)).first()[0]
     assert errs < base_err
+
+
+def test_reference_reports(spark):
+    from collections import defaultdict
+
+    base = data_dir("odd")
+    refs, _ = model.valid_refs(base)
+    # Provider ids defined by several documents.
+    per_id = defaultdict(Counter)
+    for (sf, _), r in refs.items():
+        per_id[r.get("provider_group_id") or 0][sf] += 1
+    want = {gid: (len(c), sum(c.values()), sum(1 for n in c.values() if n > 1))
+            for gid, c in per_id.items() if len(c) >= 2}
+    got = {r["provider_group_id"]: (r["documents"], r["elements"], r["repeated_within"])
+           for r in jobs.reused_provider_ids(spark, base).collect()}
+    assert got == want
+    # Rate rows pointing at ids their document never defines.
+    known = {(sf, r.get("provider_group_id") or 0) for (sf, _), r in refs.items()}
+    rows, ids, total = Counter(), defaultdict(set), Counter()
+    for row, n in model.flatten_rates(base).items():
+        total[row[0]] += n
+        if (row[0], row[1]) not in known:
+            rows[row[0]] += n
+            ids[row[0]].add(row[1])
+    want = {sf: (rows[sf], len(ids[sf]), total[sf]) for sf in rows}
+    got = {r["source_file"]: (r["rate_rows"], r["unknown_ids"], r["all_rate_rows"])
+           for r in jobs.unknown_provider_references(spark, base).collect()}
+    assert got == want
+
+
+def test_tin_crosswalk(spark):
+    from collections import defaultdict
+
+    base = data_dir("odd")
+    npis, docs, groups = defaultdict(set), defaultdict(set), defaultdict(set)
+    for (sf, gid, npi, tt, tv), _ in model.provider_rows(base).items():
+        npis[(tt, tv)].add(npi)
+        docs[(tt, tv)].add(sf)
+        groups[(tt, tv)].add((sf, gid))
+    got = {(r["tin_type"], r["tin_value"]): (r["npi_count"], r["npis"], r["documents"], r["groups"])
+           for r in jobs.tin_npi_crosswalk(spark, base).collect()}
+    want = {k: (len(v), sorted(v), len(docs[k]), len(groups[k])) for k, v in npis.items()}
+    assert got == want
