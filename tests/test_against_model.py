@@ -179,3 +179,39 @@ def test_tin_crosswalk(spark):
            for r in jobs.tin_npi_crosswalk(spark, base).collect()}
     want = {k: (len(v), sorted(v), len(docs[k]), len(groups[k])) for k, v in npis.items()}
     assert got == want
+
+
+def test_provider_stats(spark):
+    base = data_dir("odd")
+    resolved = model.resolved_references(base)
+    rows = model.provider_rows(base)
+    groups = sum(len(g or []) for _, _, g in resolved)
+    got = jobs.provider_stats(spark, base).first()
+    assert got["references"] == len(resolved)
+    assert got["groups"] == groups
+    assert got["npis"] == sum(rows.values())
+    assert got["unique_npis"] == len({k[2] for k in rows})
+
+
+def test_billing_code_catalog(spark):
+    from collections import defaultdict
+
+    base = data_dir("odd")
+    items, _ = model.valid_items(base)
+    per = defaultdict(lambda: {"items": 0, "files": set(), "names": Counter(), "rows": 0})
+    for (sf, _), it in items.items():
+        k = (model.text(it.get("billing_code_type")), model.text(it.get("billing_code")))
+        e = per[k]
+        e["items"] += 1
+        e["files"].add(sf)
+        e["names"][model.text(it.get("name"))] += 1
+        for b in it.get("negotiated_rates") or []:
+            if b:
+                e["rows"] += len(b.get("provider_references") or []) * len(b.get("negotiated_prices") or [])
+    want = {}
+    for k, e in per.items():
+        top = min(e["names"].items(), key=lambda kv: (-kv[1], kv[0]))[0]
+        want[k] = (e["items"], len(e["files"]), len(e["names"]), top, e["rows"])
+    got = {(r["billing_code_type"], r["billing_code"]): (r["items"], r["files"], r["names"], r["name"], r["rate_rows"])
+           for r in jobs.billing_code_catalog(spark, base).collect()}
+    assert got == want
