@@ -215,3 +215,39 @@ def test_billing_code_catalog(spark):
     got = {(r["billing_code_type"], r["billing_code"]): (r["items"], r["files"], r["names"], r["name"], r["rate_rows"])
            for r in jobs.billing_code_catalog(spark, base).collect()}
     assert got == want
+
+
+def test_file_reports(spark):
+    from collections import defaultdict
+
+    base = data_dir("odd")
+    _, bad_items = model.valid_items(base)
+    _, bad_refs = model.valid_refs(base)
+    staged = {}
+    for name in ("ref_elements", "item_elements"):
+        per = defaultdict(Counter)
+        for r in model.rows(base, name):
+            per[r["source_file"]][r["idx"]] += 1
+        staged[name] = per
+    landings = defaultdict(list)
+    for m in model.rows(base, "mrf_files"):
+        landings[m["source_file"]].append(m["landed_at"])
+    files = set(landings) | set(staged["ref_elements"]) | set(staged["item_elements"])
+    got = {r["source_file"]: r for r in jobs.file_landing_report(spark, base).collect()}
+    assert set(got) == files
+    for sf in files:
+        r = got[sf]
+        refs, items = staged["ref_elements"][sf], staged["item_elements"][sf]
+        assert r["landings"] == len(landings[sf])
+        assert r["reference_elements"] == len(refs) and r["item_elements"] == len(items)
+        assert r["repeated_rows"] == sum(refs.values()) - len(refs) + sum(items.values()) - len(items)
+        bad = sum(1 for k in bad_items | bad_refs if k[0] == sf)
+        assert r["invalid_elements"] == bad
+        assert r["in_manifest"] == bool(landings[sf])
+    strict = {r["source_file"]: r for r in jobs.validate_documents_strict(spark, base).collect()}
+    for sf, r in strict.items():
+        bad_i = sorted(k[1] for k in bad_items if k[0] == sf)
+        bad_r = sorted(k[1] for k in bad_refs if k[0] == sf)
+        n_r, n_i = len(staged["ref_elements"][sf]), len(staged["item_elements"][sf])
+        assert r["ok"] == (not bad_i and not bad_r and n_r > 0 and n_i > 0)
+        assert r["first_invalid"] == (bad_i[0] if bad_i else (bad_r[0] if bad_r else None))
