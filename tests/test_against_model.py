@@ -251,3 +251,34 @@ def test_file_reports(spark):
         n_r, n_i = len(staged["ref_elements"][sf]), len(staged["item_elements"][sf])
         assert r["ok"] == (not bad_i and not bad_r and n_r > 0 and n_i > 0)
         assert r["first_invalid"] == (bad_i[0] if bad_i else (bad_r[0] if bad_r else None))
+
+
+def test_fetch_health_by_host(spark):
+    from collections import defaultdict
+    from urllib.parse import urlsplit
+
+    base = data_dir("sf0.01")
+    refs, _ = model.valid_refs(base)
+    locs = {r.get("location") for r in refs.values() if r.get("location")}
+    attempts = defaultdict(list)
+    for f in model.rows(base, "ref_fetches"):
+        if f["location"] in locs:
+            attempts[f["location"]].append(f)
+    latest = model.latest_fetches(base)
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for loc in locs:
+        w = want[(urlsplit(loc).hostname or "").lower()]
+        rows = sorted(attempts[loc], key=lambda f: f["fetch_id"])
+        w[0] += 1
+        w[1] += len(rows)
+        w[2] += len(rows) > 1
+        w[3] += sum(1 for f in rows if f["http_status"] is None)
+        w[4] += not model.body_groups(latest.get(loc))[0]
+        seen = None
+        for f in rows:
+            if seen is not None and f["fetched_at"] < seen:
+                w[5] += 1
+            seen = f["fetched_at"] if seen is None else max(seen, f["fetched_at"])
+    got = {r["host"]: [r["locations"], r["attempts"], r["retried"], r["timeouts"], r["failed"], r["late_rows"]]
+           for r in jobs.fetch_health_by_host(spark, base).collect()}
+    assert got == {k: v for k, v in want.items()}
