@@ -282,3 +282,52 @@ def test_fetch_health_by_host(spark):
     got = {r["host"]: [r["locations"], r["attempts"], r["retried"], r["timeouts"], r["failed"], r["late_rows"]]
            for r in jobs.fetch_health_by_host(spark, base).collect()}
     assert got == {k: v for k, v in want.items()}
+
+
+def test_plan_rate_changes(spark):
+    import datetime as dt
+    from collections import defaultdict
+
+    base = data_dir("sf0.01")
+
+    def doc_date(text):
+        for fmt in ("%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y"):
+            try:
+                if text and len(text) == 10:
+                    return dt.datetime.strptime(text, fmt).date()
+            except ValueError:
+                pass
+        return None
+
+    plan_files = defaultdict(lambda: defaultdict(set))
+    for m in model.rows(base, "mrf_files"):
+        key = m["plan_id"] if m["plan_id"] is not None else m["reporting_entity_name"].strip().lower()
+        d = doc_date(m["last_updated_on"])
+        if d is not None:
+            plan_files[key][d].add(m["source_file"])
+    side = {}
+    for key, dates in plan_files.items():
+        ordered = sorted(dates, reverse=True)
+        if len(ordered) >= 2:
+            for f in dates[ordered[0]]:
+                side[f] = (key, "new")
+            for f in dates[ordered[1]]:
+                side[f] = (key, "old")
+    by_ref = defaultdict(list)
+    for sf, gid, npi, tt, tv in model.provider_rows(base):
+        by_ref[(sf, gid)].append(npi)
+    mins = defaultdict(dict)
+    for row in model.flatten_rates(base):
+        sf, pr, rate, code, ctype, _, ntype, bclass, _ = row
+        if sf not in side:
+            continue
+        key, s = side[sf]
+        for npi in set(by_ref.get((sf, pr), [])):
+            k = (key, code, ctype, npi, ntype, bclass)
+            mins[k][s] = min(rate, mins[k].get(s, rate))
+    want = {k: (v["old"], v["new"]) for k, v in mins.items()
+            if "old" in v and "new" in v and v["old"] != v["new"]}
+    got = {(r["plan_key"], r["billing_code"], r["billing_code_type"], r["npi"], r["negotiated_type"],
+            r["billing_class"]): (r["old_rate"], r["new_rate"])
+           for r in jobs.plan_rate_changes(spark, base).collect()}
+    assert got == want
