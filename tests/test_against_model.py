@@ -331,3 +331,48 @@ def test_plan_rate_changes(spark):
             r["billing_class"]): (r["old_rate"], r["new_rate"])
            for r in jobs.plan_rate_changes(spark, base).collect()}
     assert got == want
+
+
+def test_registry_and_coverage_reports(spark):
+    from collections import defaultdict
+
+    base = data_dir("odd")
+    rows = model.provider_rows(base)
+    registry = {r["npi"] for r in model.rows(base, "npi_registry")}
+    plan_of = {}
+    for m in model.rows(base, "mrf_files"):
+        plan_of[m["source_file"]] = (m["plan_id"] if m["plan_id"] is not None
+                                     else (m["reporting_entity_name"] or "").strip().lower() or None)
+    # NPIs missing from the registry.
+    miss_rows, miss_docs = Counter(), defaultdict(set)
+    for (sf, gid, npi, tt, tv), n in rows.items():
+        if npi not in registry:
+            miss_rows[npi] += n
+            miss_docs[npi].add(sf)
+    got = {r["npi"]: (r["provider_rows"], r["documents"])
+           for r in jobs.npis_missing_from_registry(spark, base).collect()}
+    assert got == {k: (v, len(miss_docs[k])) for k, v in miss_rows.items()}
+    # Match rate per document.
+    per = defaultdict(lambda: [set(), set(), 0, 0])
+    for (sf, gid, npi, tt, tv), n in rows.items():
+        p = per[sf]
+        p[0].add(npi)
+        if npi in registry:
+            p[1].add(npi)
+            p[3] += n
+        p[2] += n
+    got = {r["source_file"]: (r["npis"], r["registered"], r["provider_rows"], r["registered_rows"])
+           for r in jobs.registry_match_rate_by_file(spark, base).collect()}
+    assert got == {k: (len(v[0]), len(v[1]), v[2], v[3]) for k, v in per.items()}
+    # Network breadth per NPI.
+    cov = defaultdict(lambda: [set(), set(), set(), 0])
+    for (sf, gid, npi, tt, tv), n in rows.items():
+        c = cov[npi]
+        c[0].add(sf)
+        if plan_of.get(sf) is not None:
+            c[1].add(plan_of[sf])
+        c[2].add((tt, tv))
+        c[3] += n
+    got = {r["npi"]: (r["documents"], r["plans"], r["tins"], r["provider_rows"])
+           for r in jobs.npi_plan_coverage(spark, base).collect()}
+    assert got == {k: (len(v[0]), len(v[1]), len(v[2]), v[3]) for k, v in cov.items()}
