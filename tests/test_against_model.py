@@ -376,3 +376,48 @@ def test_registry_and_coverage_reports(spark):
     got = {r["npi"]: (r["documents"], r["plans"], r["tins"], r["provider_rows"])
            for r in jobs.npi_plan_coverage(spark, base).collect()}
     assert got == {k: (len(v[0]), len(v[1]), len(v[2]), v[3]) for k, v in cov.items()}
+
+
+def test_rate_details_and_rates_in_force(spark):
+    import datetime as dt
+    from collections import defaultdict
+
+    base = data_dir("odd")
+    items, _ = model.valid_items(base)
+    details = Counter()
+    force = defaultdict(lambda: [0, 0, None])
+    as_of = dt.date(2027, 1, 1)
+    for (sf, _), it in items.items():
+        for b in it.get("negotiated_rates") or []:
+            if not b:
+                continue
+            ids = b.get("provider_references") or []
+            for p in b.get("negotiated_prices") or []:
+                p = p or {}
+                exp = model.text(p.get("expiration_date"))
+                sc = p.get("service_code")
+                rate = float(p.get("negotiated_rate") or 0)
+                try:
+                    d = dt.datetime.strptime(exp, "%Y-%m-%d").date() if len(exp) == 10 else None
+                except ValueError:
+                    d = None
+                in_force = d is None or d >= as_of
+                key = (model.text(it.get("billing_code")), model.text(it.get("billing_code_type")))
+                for _ in ids:
+                    details[(sf, model.text(it.get("name")), model.text(it.get("description")),
+                             model.text(it.get("billing_code_type_version")),
+                             None if sc is None else tuple(sc), exp,
+                             model.text(p.get("additional_information")))] += 1
+                    f = force[key]
+                    f[0 if in_force else 1] += 1
+                    if in_force:
+                        f[2] = rate if f[2] is None else min(f[2], rate)
+    got = Counter(
+        (r["source_file"], r["name"], r["description"], r["billing_code_type_version"],
+         None if r["service_code"] is None else tuple(r["service_code"]), r["expiration_date"],
+         r["additional_information"])
+        for r in jobs.flatten_rate_details(spark, base).collect())
+    assert got == details
+    got = {(r["billing_code"], r["billing_code_type"]): (r["in_force"], r["expired"], r["min_rate_in_force"])
+           for r in jobs.rates_in_force_on_date(spark, base).collect()}
+    assert got == {k: tuple(v) for k, v in force.items()}
