@@ -421,3 +421,29 @@ def test_rate_details_and_rates_in_force(spark):
     got = {(r["billing_code"], r["billing_code_type"]): (r["in_force"], r["expired"], r["min_rate_in_force"])
            for r in jobs.rates_in_force_on_date(spark, base).collect()}
     assert got == {k: tuple(v) for k, v in force.items()}
+
+
+def test_clean_rate_text(spark):
+    base = data_dir("odd")
+    items, _ = model.valid_items(base)
+
+    def clean(v):
+        return "" if v in ("null", "<nil>") else v.strip()
+
+    want = Counter()
+    for (sf, _), it in items.items():
+        for b in it.get("negotiated_rates") or []:
+            if not b:
+                continue
+            for p in b.get("negotiated_prices") or []:
+                p = p or {}
+                mods = [clean(m) for m in (p.get("billing_code_modifier") or []) if m is not None]
+                for i in b.get("provider_references") or []:
+                    want[(sf, 0 if i is None else i, float(p.get("negotiated_rate") or 0),
+                          clean(model.text(it.get("billing_code"))),
+                          clean(model.text(it.get("billing_code_type"))),
+                          clean(model.text(it.get("negotiation_arrangement"))),
+                          clean(model.text(p.get("negotiated_type"))),
+                          clean(model.text(p.get("billing_class"))),
+                          "|".join(m for m in mods if m))] += 1
+    assert bag(jobs.clean_rate_text(spark, base)) == want
