@@ -447,3 +447,29 @@ def test_clean_rate_text(spark):
                           clean(model.text(p.get("billing_class"))),
                           "|".join(m for m in mods if m))] += 1
     assert bag(jobs.clean_rate_text(spark, base)) == want
+
+
+def test_reference_classification_and_remote_resolution(spark):
+    base = data_dir("sf0.01")
+    refs, _ = model.valid_refs(base)
+    latest = model.latest_fetches(base)
+    split = {(r["source_file"], r["idx"]): (r["provider_group_id"], r["location"], r["remote"], r["groups"])
+             for r in jobs.split_references(spark, base).collect()}
+    want = {}
+    for k, r in refs.items():
+        loc = r.get("location") or ""
+        want[k] = (r.get("provider_group_id") or 0, loc, loc != "",
+                   0 if loc else len(r.get("provider_groups") or []))
+    assert split == want
+    failed = {(r["source_file"], r["idx"]) for r in jobs.fetch_failures(spark, base).collect()}
+    assert failed == {k for k, r in refs.items()
+                      if r.get("location") and not model.body_groups(latest.get(r["location"]))[0]}
+    last = {}
+    for (sf, idx), r in sorted(refs.items()):
+        loc = r.get("location")
+        ok, groups = model.body_groups(latest.get(loc)) if loc else (False, None)
+        if ok:
+            last[(sf, r.get("provider_group_id") or 0)] = (idx, loc, len(groups or []))
+    got = {(r["source_file"], r["provider_group_id"]): (r["idx"], r["location"], r["groups"])
+           for r in jobs.resolve_remote_references(spark, base).collect()}
+    assert got == last
