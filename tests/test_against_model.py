@@ -473,3 +473,40 @@ def test_reference_classification_and_remote_resolution(spark):
     got = {(r["source_file"], r["provider_group_id"]): (r["idx"], r["location"], r["groups"])
            for r in jobs.resolve_remote_references(spark, base).collect()}
     assert got == last
+
+
+def test_rate_derived_reports(spark):
+    from collections import defaultdict
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    base = data_dir("odd")
+    rates = model.flatten_rates(base)
+    per_file = defaultdict(lambda: [0, 0])
+    per_code = Counter()
+    per_rate = Counter()
+    for row, n in rates.items():
+        per_file[row[0]][0] += n
+        per_file[row[0]][1] += 1
+        per_code[row[3]] += n
+        per_rate[row[2]] += n
+    got = {r["source_file"]: (r["rate_rows"], r["distinct_rows"], r["repeated"])
+           for r in jobs.repeated_rate_rows(spark, base).collect()}
+    assert got == {k: (a, b, a - b) for k, (a, b) in per_file.items()}
+    got = {r["billing_code"]: (r["file_name"], r["object_key"], r["rows"])
+           for r in jobs.export_manifest(spark, base).collect()}
+    assert got == {c: (f"in_network_{c}.csv", f"mrf-output/in_network_{c}.csv", n) for c, n in per_code.items()}
+    got = {r["negotiated_rate"]: (r["rate_text"], r["rows"]) for r in jobs.rate_text_export(spark, base).collect()}
+    six = Decimal("0.000001")
+    assert got == {v: (str(Decimal(v).quantize(six, rounding=ROUND_HALF_EVEN)), n) for v, n in per_rate.items()}
+    items, _ = model.valid_items(base)
+    vol = defaultdict(lambda: [0, 0])
+    for _, it in items.items():
+        key = (model.text(it.get("billing_code")), model.text(it.get("billing_code_type")))
+        vol[key][1] += 1
+        for b in it.get("negotiated_rates") or []:
+            if b:
+                vol[key][0] += len(b.get("provider_references") or []) * len(b.get("negotiated_prices") or [])
+    ranked = sorted(((k, v) for k, v in vol.items() if v[0] > 0), key=lambda kv: (-kv[1][0], kv[0][0], kv[0][1]))[:20]
+    got = [(r["rank"], r["billing_code"], r["billing_code_type"], r["rate_rows"], r["items"])
+           for r in jobs.top_codes_by_rate_rows(spark, base).orderBy("rank").collect()]
+    assert got == [(i + 1, k[0], k[1], v[0], v[1]) for i, (k, v) in enumerate(ranked)]
