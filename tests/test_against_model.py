@@ -510,3 +510,40 @@ def test_rate_derived_reports(spark):
     got = [(r["rank"], r["billing_code"], r["billing_code_type"], r["rate_rows"], r["items"])
            for r in jobs.top_codes_by_rate_rows(spark, base).orderBy("rank").collect()]
     assert got == [(i + 1, k[0], k[1], v[0], v[1]) for i, (k, v) in enumerate(ranked)]
+
+
+def test_inline_groups_and_trimmed_npis(spark):
+    base = data_dir("odd")
+    items, _ = model.valid_items(base)
+    want = Counter()
+    for (sf, _), it in items.items():
+        for b in it.get("negotiated_rates") or []:
+            if not b:
+                continue
+            for p in b.get("negotiated_prices") or []:
+                p = p or {}
+                mods = p.get("billing_code_modifier")
+                mod = "" if mods is None else "|".join("" if m is None else m for m in mods)
+                for g in b.get("provider_groups") or []:
+                    g = g or {}
+                    tin = g.get("tin") or {}
+                    for v in g.get("npi") or []:
+                        t = model.npi_text(v)
+                        if model.kept(t):
+                            want[(sf, t, model.text(tin.get("type")), model.text(tin.get("value")),
+                                  float(p.get("negotiated_rate") or 0), model.text(it.get("billing_code")),
+                                  model.text(it.get("billing_code_type")),
+                                  model.text(it.get("negotiation_arrangement")),
+                                  model.text(p.get("negotiated_type")), model.text(p.get("billing_class")),
+                                  mod)] += 1
+    assert bag(jobs.flatten_inline_groups(spark, base)) == want
+    trimmed = Counter()
+    for sf, gid, groups in model.resolved_references(base):
+        for g in groups or []:
+            g = g or {}
+            tin = g.get("tin") or {}
+            for v in g.get("npi") or []:
+                t = model.npi_text(v)
+                if t is not None and t.strip():
+                    trimmed[(sf, gid, t.strip(), model.text(tin.get("type")), model.text(tin.get("value")))] += 1
+    assert bag(jobs.trim_npi_groups(spark, base)) == trimmed
