@@ -20,7 +20,7 @@ from pricelens.sources.tables import read_table
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's expected severity of toxic language, and whether it is toxic."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.score_toxicity(docs, read_table(spark, folder, "labels")).drop("text")
+    return toxicity.score_toxicity(docs, read_table(spark, folder, "labels"))
 
 
 def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,103 +1,130 @@
 """Severity of toxic language, by ordinal regression on word features.
 
 A cumulative-link model has one weight per feature and one cut per grade:
-P(grade > j) = sigmoid(w x - cut_j).  It is fitted as one logistic regression in
-which every labelled text occurs once per cut, marked with that cut, and asks
-"is the grade above j?"; the weights are shared, the marks' coefficients are the
-cuts.  The expected severity of a text is the sum of these probabilities.
+P(grade > j) = sigmoid(w x - cut_j), with the same weights for every cut.  The
+expected severity of a text is the sum of these probabilities over the cuts.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.columns import look_up, texts
+from pricelens.llm.decontamination import words
 
-def word_counts(texts: DataFrame, text_col: str, features: int) -> DataFrame:
-    """Add ``_counts``: hashed counts of lower-case words.  A null text has none."""
-    words = F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+")
-    return HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features).transform(
-        texts.withColumn("_words", words)).drop("_words")
+FEATURES = 1 << 18
+_KNOWN: dict[str, int] = {}
+
+
+def word_features(batch: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per text, its words' feature numbers and 1 + log of how often they occur."""
+    if len(_KNOWN) > 500_000:
+        _KNOWN.clear()
+    learn = lambda new: _KNOWN.update((w, zlib.crc32(w.encode()) % FEATURES) for w in new)
+    counted = (np.unique(np.array(x, np.int64), return_counts=True) for x in look_up(list(map(words, batch)), _KNOWN, learn))
+    return [(feature, 1 + np.log(n)) for feature, n in counted]
 
 
 @dataclass
 class SeverityModel:
-    """A fitted model: ``score`` adds the expected severity to texts."""
-
-    idf: IDFModel
-    regression: LogisticRegressionModel
-    features: int
-    grades: int
-
-    def _scaled(self, texts: DataFrame, text_col: str) -> DataFrame:
-        counted = self.idf.transform(word_counts(texts, text_col, self.features))
-        return Normalizer(inputCol="_weighted", outputCol="_scaled").transform(counted)
-
-    def score(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``expected_severity``, between 0 and the highest grade."""
-        cuts = self.regression.coefficients.toArray()[self.features:]
-        marked = self._marked(self._scaled(texts.drop("expected_severity"), text_col), lambda j: F.lit(0.0))
-        scored = self.regression.setRawPredictionCol("_raw").transform(marked).withColumn(
-            "_margin", vector_to_array("_raw")[1])
-        severity = sum(1 / (1 + F.exp(-(F.col("_margin") + float(c)))) for c in cuts)
-        return scored.withColumn("expected_severity", severity).select(
-            *[F.col(f"`{c}`") for c in texts.columns if c != "expected_severity"], "expected_severity")
-
-    def _marked(self, scaled: DataFrame, mark) -> DataFrame:
-        """Add ``_features``: the words' weights and a mark for each cut."""
-        marks = {f"_cut_{j}": mark(j) for j in range(self.grades - 1)}
-        return VectorAssembler(inputCols=["_scaled", *marks], outputCol="_features").transform(
-            scaled.withColumns(marks))
-
-
-def fit_severity(labelled: DataFrame, grades: int, text_col: str = "text", grade_col: str = "grade",
-                 features: int = 1 << 17, least_texts: int = 5, penalty: float = 1e-4) -> SeverityModel:
-    """Fit on rows of text and grade (0 to ``grades`` - 1).
-
-    Words that fewer than ``least_texts`` labelled texts have count for nothing.
-    Rows with a null grade are left out.
+    """Weights, how much each feature counts, and the cuts between grades."""
+
+    weights: np.ndarray
+    rarity: np.ndarray
+    cuts: np.ndarray
+
+    def expected_severity(self, batch: list[str]) -> np.ndarray:
+        margins = []
+        for feature, count in word_features(batch):
+            value = count * self.rarity[feature]
+            margins.append(value @ self.weights[feature] / max(1e-9, np.sqrt(value @ value)))
+        return _sigmoid(np.array(margins)[:, None] - self.cuts).sum(axis=1)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
+
+
+def fit_severity(batch: list[str], grades: np.ndarray, n_grades: int, least_texts: int = 5, rounds: int = 150,
+                 step: float = 0.2, penalty: float = 2e-5) -> SeverityModel:
+    """Fit by gradient descent on the likelihood of the grades (0 to ``n_grades`` - 1).
+
+    Words in fewer than ``least_texts`` texts count for nothing.
     """
-    labelled = labelled.where(F.col(grade_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade"))
-    idf = IDF(inputCol="_counts", outputCol="_weighted", minDocFreq=least_texts).fit(
-        word_counts(labelled, "text", features))
-    model = SeverityModel(idf, None, features, grades)
-    asked = model._scaled(labelled, "text").withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(grades - 2))))
-    asked = model._marked(asked, lambda j: (F.col("_j") == j).cast("double")).select(
-        "_features", (F.col("grade") > F.col("_j")).cast("double").alias("_above")).persist()
-    model.regression = LogisticRegression(featuresCol="_features", labelCol="_above", regParam=penalty, maxIter=60,
-                                          standardization=False).fit(asked)
-    asked.unpersist()
-    return model
+    found = word_features(batch)
+    row = np.repeat(np.arange(len(found)), [len(f) for f, _ in found])
+    feature, value = (np.concatenate(c) for c in zip(*found))
+    holding = np.bincount(feature, minlength=FEATURES)
+    rarity = np.where(holding >= least_texts, np.log(len(found) / np.maximum(1, holding)), 0.0)
+    use = rarity[feature] > 0
+    row, feature = row[use], feature[use]
+    value = value[use] * rarity[feature]
+    value /= np.sqrt(np.bincount(row, value * value, len(found)))[row]
+
+    # The first cut, and the logarithms of the gaps to the next ones, keep the cuts in order.
+    shape = np.zeros(n_grades - 1)
+    shape[0] = np.log((grades == 0).sum() + 1) - np.log((grades > 0).sum() + 1)
+    params = np.concatenate([np.zeros(FEATURES), shape])
+    mean, square = np.zeros_like(params), np.zeros_like(params)
+    for t in range(1, rounds + 1):
+        weights, shape = params[:FEATURES], params[FEATURES:]
+        gaps = np.exp(np.clip(shape[1:], -20, 4))
+        cuts = shape[0] + np.concatenate([[0], np.cumsum(gaps)])
+        below = _sigmoid(cuts - np.bincount(row, weights[feature] * value, len(found))[:, None])  # P(grade <= j)
+        below = np.column_stack([np.zeros(len(found)), below, np.ones(len(found))])
+        low, high = below[np.arange(len(found)), grades], below[np.arange(len(found)), grades + 1]
+        slope = 1 - low - high
+        chance = np.maximum(high - low, 1e-9)
+        by_cut = np.array([((grades == j + 1) * low * (1 - low) - (grades == j) * high * (1 - high)) @ (1 / chance)
+                           for j in range(n_grades - 1)])
+        by_shape = np.concatenate([[by_cut.sum()], np.cumsum(by_cut[:0:-1])[::-1] * gaps])
+        gradient = np.concatenate([np.bincount(feature, value * slope[row], FEATURES), by_shape]) / len(found)
+        gradient[:FEATURES] += penalty * weights
+        mean = 0.9 * mean + 0.1 * gradient
+        square = 0.999 * square + 0.001 * gradient ** 2
+        params = params - step * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.999 ** t)) + 1e-5)
+    return SeverityModel(params[:FEATURES].astype(np.float32), rarity.astype(np.float32), cuts)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   most_labelled: int = 20_000, limit: float = 0.5) -> DataFrame:
-    """Grade every document's toxicity, learning from the labelled ones.
-
-    ``labels`` marks documents as toxic (0 or 1) and of good quality (0 or 1); the
-    grades are 0 clean, 1 toxic, 2 toxic in a text of low quality.  The model is fitted
-    on at most ``most_labelled`` of the labelled documents, chosen by a hash of their
-    id.  Returns ``docs`` with ``expected_severity`` and ``is_toxic`` (severity of
-    ``limit`` or more), replacing columns of these names.  Null and empty texts score
-    as texts without words.  Without labels of both kinds nothing can be learned and
-    every document gets severity 0.
+                   most_labelled: int = 8_000, limit: float = 0.2) -> DataFrame:
+    """Every document's expected severity of toxic language, learned from labelled ones.
+
+    ``labels`` marks documents (``doc_id``) as toxic (0 or 1) and of good quality (0 or
+    1); the grades are 0 clean, 1 toxic, 2 toxic in a text of low quality.  The model is
+    fitted on at most ``most_labelled`` labelled documents, chosen by a hash of their id.
+
+    Returns one row per document row: the id column, ``expected_severity`` (0 to 2) and
+    ``is_toxic`` (severity of ``limit`` or more).  Null and empty texts count as texts
+    without words.  Without labelled texts of both kinds nothing can be learned and every
+    severity is 0.
     """
-    docs = docs.drop("expected_severity", "is_toxic")
     chosen = labels.where("doc_id is not null and toxic is not null").select(
         F.col("doc_id").alias("_id"), F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2)
         .otherwise(1).alias("_grade")).orderBy(F.xxhash64("_id"), "_id", "_grade").limit(most_labelled)
-    # Two numbers for each of at most most_labelled rows.
-    labelled = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        F.col(text_col).alias("text"), F.col("_grade").alias("grade")).persist()
-    if labelled.agg(F.count_distinct(F.col("grade") > 0)).first()[0] < 2:
-        scored = docs.withColumn("expected_severity", F.lit(0.0))
-    else:
-        scored = fit_severity(labelled, 3).score(docs, text_col)
-    labelled.unpersist()
-    return scored.withColumn("is_toxic", F.col("expected_severity") >= limit)
+    # At most most_labelled rows of two numbers.
+    sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
+        F.col(text_col).alias("text"), F.col("_grade").alias("grade")).limit(most_labelled).toArrow()
+    grades = np.asarray(sample["grade"]).astype(np.int64)
+    model = None
+    if len(np.unique(grades > 0)) == 2:
+        model = docs.sparkSession.sparkContext.broadcast(
+            fit_severity(texts(sample["text"]), grades, 3))
+
+    def score(batches):
+        for batch in batches:
+            severity = np.zeros(batch.num_rows)
+            if model is not None and batch.num_rows:
+                severity = model.value.expected_severity(texts(batch.column(1)))
+            yield pa.RecordBatch.from_pydict({
+                id_col: batch.column(0), "expected_severity": severity, "is_toxic": severity >= limit})
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(
+        score, f"`{id_col}` {id_type}, expected_severity double, is_toxic boolean")
