@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (
-    decontamination, line_dedup, page_text, piece_encoding, token_files, toxicity, vector_search, warc, word_tokens,
+    decontamination, line_dedup, near_dedup, page_text, piece_encoding, token_files, toxicity, vector_search, warc, word_tokens,
 )
 from pricelens.session import new_run_dir
 from pricelens.sources.tables import read_table
@@ -78,3 +78,8 @@ def token_archive(spark: SparkSession, folder: str, out_dir: str | None = None,
 def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the short lines that many sources share."""
     return line_dedup.remove_boilerplate(read_table(spark, folder, "documents"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates: 80 percent of their four-word shingles in common."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=4)
