@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (
-    decontamination, line_dedup, near_dedup, page_text, piece_encoding, token_files, toxicity, vector_search, warc, word_tokens,
+    decontamination, line_dedup, near_dedup, page_text, passage_dedup, piece_encoding, token_files, toxicity,
+    vector_search, warc, word_tokens,
 )
 from pricelens.session import new_run_dir
 from pricelens.sources.tables import read_table
@@ -83,3 +84,10 @@ def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates: 80 percent of their four-word shingles in common."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=4)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes that an earlier one has."""
+    return passage_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
