@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.columns import utf8
 from pricelens.llm.shingles import mix
+from pricelens.plans.stores import stage
+from pricelens.session import new_run_dir
 
 GRAM = 16
 _SLICE = 1 << 22
@@ -72,7 +74,7 @@ def shares_prefix(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     key = padded[:n].copy()
     for k in range(1, 8):
         key = key << np.uint64(8) | padded[k:n + k]
-    known = 8
+    known, start = 8, key
     while True:
         order = np.argsort(key)
         sorted_ = key[order]
@@ -85,22 +87,22 @@ def shares_prefix(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         later[:-known] = rank[known:] + np.uint64(1)
         key = rank << np.uint64(32) | later
         known *= 2
-    row = np.empty(n + 1, np.int64)
-    row[order] = np.arange(n)
-    row[n] = n  # the empty suffix
+    row = np.zeros(n + 1, np.int32)  # the last byte ends a text, so what follows it never counts
+    row[order] = np.arange(n, dtype=np.int32)
     # The row of a row's suffix without its first byte: the transform's mapping, backwards.
     shorter = row[order + 1]
-    # At first only different first bytes separate neighbours; then, length by length,
-    # neighbours whose shorter suffixes are separated.
-    apart = np.concatenate([[True], text[order][1:] != text[order][:-1]])
+    # The first sort separates neighbours that differ within eight bytes.  From there on,
+    # length by length, those whose shorter suffixes are separated.
+    apart = np.concatenate([[True], start[order][1:] != start[order][:-1]])
     open_ = np.flatnonzero(~apart)
-    for _ in range(length - 1):
-        interval = np.append(np.cumsum(apart, dtype=np.int32), -1)
-        split = interval[shorter[open_]] != interval[shorter[open_ - 1]]
+    low, high = shorter[open_ - 1], shorter[open_]
+    for _ in range(8, length):
+        interval = np.cumsum(apart, dtype=np.int32)
+        split = interval[low] != interval[high]
         if not split.any():
             break  # no interval has grown shorter, so none will
         apart[open_[split]] = True
-        open_ = open_[~split]
+        open_, low, high = open_[~split], low[~split], high[~split]
     return order, apart
 
 
@@ -144,9 +146,17 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tupl
             yield key, np.full(len(key), k), start + at, count
 
 
-def find_repeats(docs: DataFrame, length: int, hot: int = 50_000) -> DataFrame:
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """Ids of texts that a smaller id has too."""
+    texts = docs.select("id", F.sha2("text", 256).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return texts.join(first, "digest").where("id != first").select("id").distinct()
+
+
+def find_repeats(docs: DataFrame, copies: DataFrame, length: int, hot: int = 50_000) -> DataFrame:
     """Windows of ``id``'s text that an earlier document has: ``id``, ``first``, ``end``.
 
+    Texts of ``copies`` repeat as a whole and are not looked at.
     An anchor in more than ``hot`` places is too common to bring its texts together; its
     windows are then grouped by their own hash.
     """
@@ -160,8 +170,10 @@ def find_repeats(docs: DataFrame, length: int, hot: int = 50_000) -> DataFrame:
     shared = docs.mapInArrow(keys, "id bigint, key bigint").select(
         "id", "key", F.min("id").over(by_key).alias("low"), F.max("id").over(by_key).alias("high"),
         F.count(F.lit(1)).over(by_key).alias("n")).where("low < high")
-    shared = shared.groupBy("id").agg(F.collect_list(F.when(F.col("n") <= hot, F.col("key"))).alias("keys"),
+    shared = shared.join(copies, "id", "left_anti").groupBy("id").agg(F.collect_list(F.when(F.col("n") <= hot, F.col("key"))).alias("keys"),
                                       F.collect_list(F.when(F.col("n") > hot, F.col("key"))).alias("hot"))
+    # Written down, so that the anchors' shuffle needn't be kept.
+    shared = stage(shared, new_run_dir(docs.sparkSession, "shared_anchors"))
 
     def among(text: np.ndarray, key: np.ndarray, lists: pa.Array) -> np.ndarray:
         """Which (text, key) pairs the texts' lists have."""
@@ -197,34 +209,52 @@ def find_repeats(docs: DataFrame, length: int, hot: int = 50_000) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, bytes]] = []
-        size, last_key, last = 0, None, (None, None)
-
-        def out(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-            columns = zip(*rows) if rows else ((), (), ())
-            return pa.RecordBatch.from_pydict({n: pa.array(c, pa.int64()) for n, c in zip(("id", "first", "end"), columns)})
-
-        def compared() -> list[tuple[int, int, int]]:
+        group: list[tuple[int, int, bytes]] = []
+        size, group_key, before = 0, None, (None, None, None)
+
+        def settle() -> None:
+            """Take up an anchor's texts; one that is alone has nothing to be compared with."""
+            nonlocal size, group
+            if any(t != group[0][2] for _, _, t in group[1:]):
+                held.extend(group)
+                size += sum(len(t) for _, _, t in group)
+            group = []
+
+        def compared() -> pa.RecordBatch:
             found = repeated_windows(np.array([i for i, _, _ in held]), [t for _, _, t in held], length)
-            return [(held[k][0], held[k][1] + i, held[k][1] + j) for k, i, j in found]
+            columns = zip(*((held[k][0], held[k][1] + i, held[k][1] + j) for k, i, j in found)) if found else ((),) * 3
+            return pa.RecordBatch.from_pydict({n: pa.array(c, pa.int64()) for n, c in zip(("id", "first", "end"), columns)})
 
         for batch in batches:
-            rows = []
-            for key, id_, first, windows, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != last_key:
+            if not batch.num_rows:
+                continue
+            key, ids, first, windows = (np.asarray(c) for c in batch.columns[:4])
+            texts = batch.column(4)
+            same = np.zeros(len(key), bool)
+            same[1:] = (key[1:] == key[:-1]) & np.asarray(pc.equal(texts.slice(1), texts.slice(0, len(key) - 1)))
+            same[0] = (key[0], texts[0].as_py()) == before[:2]
+            run = np.maximum.accumulate(np.where(same, 0, np.arange(len(key))))
+            earliest = ids[run]
+            if same[0]:
+                earliest[:int(np.argmin(same)) if not same.all() else None] = before[2]
+            before = int(key[-1]), texts[-1].as_py(), int(earliest[-1])
+            whole = same & (ids > earliest)  # an earlier document has all of it
+            yield pa.RecordBatch.from_pydict({"id": ids[whole], "first": first[whole], "end": (first + windows)[whole]})
+            rest = np.flatnonzero(~whole)
+            for k, i, f, t in zip(key[rest].tolist(), ids[rest].tolist(), first[rest].tolist(), texts.take(pa.array(rest)).to_pylist()):
+                if k != group_key:
+                    if group:
+                        settle()
                     if size > _BLOCK:
-                        rows += compared()
-                        held, size = [], 0
-                    last_key, last = key, (None, None)
-                if text == last[0] and id_ > last[1]:
-                    rows.append((id_, first, first + windows))  # an earlier document has all of it
-                    continue
-                if text != last[0]:
-                    last = text, id_
-                held.append((id_, first, text))
-                size += len(text)
-            yield out(rows)
+                        yield compared()
+                        held.clear()
+                        size = 0
+                    group_key = k
+                group.append((i, f, t))
+        if group:
+            settle()
         if held:
-            yield out(compared())
+            yield compared()
 
     return around.repartition("key").sortWithinPartitions("key", "text", "id").mapInArrow(
         compare, "id bigint, first bigint, end bigint")
@@ -240,7 +270,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     one source for others and lose the same windows, as far as their texts reach.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    repeats = find_repeats(docs, length).groupBy("id").agg(
+    copies = stage(whole_copies(docs), new_run_dir(docs.sparkSession, "whole_copies"))
+    repeats = find_repeats(docs, copies, length).groupBy("id").agg(
         F.collect_list("first").alias("first"), F.collect_list("end").alias("end"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +280,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             for text, first, end in zip(*(c.to_pylist() for c in batch.columns[1:])):
                 data = (text or "").encode()
                 change = np.zeros(len(data) + 1, np.int64)
-                if first:
+                if first and len(data) >= length:
                     np.add.at(change, np.minimum(first, len(data)), 1)
                     np.add.at(change, np.minimum(np.array(end) + length - 1, len(data)), -1)
                 gone = np.cumsum(change) > 0
@@ -263,5 +294,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 "kept": pa.array(kept, pa.binary())})
 
-    return docs.join(repeats, "id", "left").select("id", "text", "first", "end").mapInArrow(
+    # A copy's windows all repeat; windows past a text's end cover nothing.
+    everything = copies.select("id", F.array(F.lit(0).cast("bigint")).alias("first"),
+                               F.array(F.lit(1 << 40)).alias("end"))
+    return docs.join(repeats.unionByName(everything), "id", "left").select("id", "text", "first", "end").mapInArrow(
         cut, f"`{id_col}` bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
