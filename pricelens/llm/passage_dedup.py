@@ -17,6 +17,7 @@ document with a smaller id.  Repeats are found in three steps:
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,9 @@ GRAM = 16
 _SLICE = 1 << 22
 _BLOCK = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
+# 48 bits of an anchor's hash: enough to tell apart nearly all anchors of 100 TB, and a
+# false match costs only a comparison.
+_KEY = np.uint64((1 << 48) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -63,7 +67,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if not len(start):
         return none, none, none, none
     count = np.add.reduceat(inside.astype(np.int64), start)
-    return grams[place[start]].view(np.int64), text[start], start, count
+    return (grams[place[start]] & _KEY).view(np.int64), text[start], start, count
 
 
 def shares_prefix(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +177,11 @@ def find_repeats(docs: DataFrame, copies: DataFrame, length: int, hot: int = 50_
     shared = shared.join(copies, "id", "left_anti").groupBy("id").agg(F.collect_list(F.when(F.col("n") <= hot, F.col("key"))).alias("keys"),
                                       F.collect_list(F.when(F.col("n") > hot, F.col("key"))).alias("hot"))
     # Written down, so that the anchors' shuffle needn't be kept.
+    # Spark deletes shuffle files once the driver's garbage collection finds them unused;
+    # asking for one keeps them from lying beside the larger shuffle that follows.
     shared = stage(shared, new_run_dir(docs.sparkSession, "shared_anchors"))
+    gc.collect()
+    docs.sparkSession.sparkContext._jvm.System.gc()
 
     def among(text: np.ndarray, key: np.ndarray, lists: pa.Array) -> np.ndarray:
         """Which (text, key) pairs the texts' lists have."""
