@@ -110,12 +110,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .otherwise(1).alias("_grade")).orderBy(F.xxhash64("_id"), "_id", "_grade").limit(most_labelled)
     # At most most_labelled rows of two numbers.
     sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        F.col(text_col).alias("text"), F.col("_grade").alias("grade")).limit(most_labelled).toArrow()
-    grades = np.asarray(sample["grade"]).astype(np.int64)
-    model = None
-    if len(np.unique(grades > 0)) == 2:
-        model = docs.sparkSession.sparkContext.broadcast(
-            fit_severity(texts(sample["text"]), grades, 3))
+        F.coalesce(text_col, F.lit("")).alias("text"), F.col("_grade").alias("grade"))
+
+    def fit(batches):
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        grades = np.asarray(table["grade"]).astype(np.int64)
+        if len(np.unique(grades > 0)) == 2:
+            model = fit_severity(texts(table["text"]), grades, 3)
+            yield pa.RecordBatch.from_pydict(
+                {name: [getattr(model, name).tobytes()] for name in ("weights", "rarity", "cuts")})
+
+    # The sample is bounded, so one task fits it; the driver sees only the model.
+    fitted = sample.repartition(1).sortWithinPartitions("text", "grade").mapInArrow(
+        fit, "weights binary, rarity binary, cuts binary").collect()
+    model = docs.sparkSession.sparkContext.broadcast(SeverityModel(
+        np.frombuffer(fitted[0]["weights"], np.float32), np.frombuffer(fitted[0]["rarity"], np.float32),
+        np.frombuffer(fitted[0]["cuts"]))) if fitted else None
 
     def score(batches):
         for batch in batches:
