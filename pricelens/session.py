@@ -18,7 +18,7 @@ RECOMMENDED_CONF = {
     # large rate table could be chosen for broadcast.  AQE broadcasts a side
     # only once its shuffle output has been measured below this size.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Rows with long texts or lists reach Python in batches of bounded size.
