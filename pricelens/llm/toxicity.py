@@ -43,12 +43,13 @@ class SeverityModel:
         margins = []
         for feature, count in word_features(batch):
             value = count * self.rarity[feature]
-            margins.append(value @ self.weights[feature] / max(1e-9, np.sqrt(value @ value)))
+            size = np.sqrt(value @ value)
+            margins.append(value @ self.weights[feature] / size if size else -np.inf)
         return _sigmoid(np.array(margins)[:, None] - self.cuts).sum(axis=1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
+    return 1 / (1 + np.exp(-np.clip(x, -700, 700)))
 
 
 def fit_severity(batch: list[str], grades: np.ndarray, n_grades: int, least_texts: int = 5, rounds: int = 150,
@@ -101,8 +102,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     fitted on at most ``most_labelled`` labelled documents, chosen by a hash of their id.
 
     Returns one row per document row: the id column, ``expected_severity`` (0 to 2) and
-    ``is_toxic`` (severity of ``limit`` or more).  Null and empty texts count as texts
-    without words.  Without labelled texts of both kinds nothing can be learned and every
+    ``is_toxic`` (severity of ``limit`` or more).  Texts without a known word, null
+    and empty ones among them, have severity 0.  Without labelled texts of both kinds nothing can be learned and every
     severity is 0.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").select(
