@@ -38,6 +38,17 @@ def is_json_number_or_text(v: Column) -> Column:
     )
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else but white space.
+
+    Parsers stop after the first value; inside an array, whatever follows it
+    either breaks the array or moves its end mark.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    return F.coalesce(
+        text.rlike(r"^[ \t\n\r]*\{") & (F.try_variant_get(wrapped, "$[1]", "string") == "~end~"), F.lit(False))
+
+
 def json_text(v: Column) -> Column:
     """A string or number leaf as text; NULL for JSON null or absent."""
     return F.variant_get(v, "$", "string")

@@ -42,7 +42,13 @@ def format_rate(rate: Column) -> Column:
     The exact binary value is rounded half to even, with no exponent, so
     0.0078125 gives '0.007812' and 80 gives '80.000000'.
     """
-    return F.call_function("format_number", rate, F.lit("0.000000"))
+    size = F.abs(rate)
+    # Taking the whole part away is exact, and leaves few enough digits to be rounded exactly.
+    part = F.bround((size - F.floor(size)).cast("decimal(30,20)"), 6)
+    exact = (F.floor(size).cast("decimal(30,0)") + part).cast("decimal(31,6)").cast("string")
+    signed = F.concat(F.when(rate < 0, F.lit("-")).otherwise(F.lit("")), exact)
+    # From 2 ** 53 on a rate has no fraction.
+    return F.when(size < 2.0 ** 53, signed).otherwise(F.call_function("format_number", rate, F.lit("0.000000")))
 
 
 def output_key(prefix: Column | str, billing_code: Column) -> Column:

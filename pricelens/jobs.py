@@ -10,13 +10,15 @@ given, use a fresh folder under the shared folder named by
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import filters, flatten, matching, references, reports
 from pricelens.plans import manifest
 from pricelens.plans import registry as registry_plans
-from pricelens.session import new_run_dir
+from pricelens.session import new_run_dir, shared_dir
 from pricelens.sinks import exports
 from pricelens.sources import elements
 from pricelens.sources.fetches import location_outcomes
@@ -264,12 +266,13 @@ def tin_type_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def npi_values_to_text(spark: SparkSession, base: str) -> DataFrame:
+    from pricelens.functions.json_values import is_json_object
+
     refs = elements.parse_references(
         elements.distinct_elements(read_table(spark, base, "ref_elements"))
     ).where("valid").select(elements.normalize_keys(F.col("element")).alias("t"))
     outcomes = _fetches(spark, base).where(
-        (F.col("http_status") == 200) & F.ltrim("body").startswith("{")
-        & F.try_parse_json("body").isNotNull()
+        (F.col("http_status") == 200) & is_json_object(F.col("body"))
     ).select(elements.normalize_keys(F.col("body")).alias("t"))
     values = elements.raw_npi_values(refs.unionByName(outcomes), "t")
     return reports.npi_values(values)
@@ -360,7 +363,7 @@ def upsert_registry_by_npi(spark: SparkSession, base: str, store_dir: str | None
     """Merge the registry extract into a stored provider table (fresh by default)."""
     root = store_dir or new_run_dir(spark, "registry")
     return registry_plans.upsert_registry(
-        spark, _registry(spark, base), f"{root}/current", f"{root}/next"
+        spark, _registry(spark, base), root
     )
 
 
@@ -396,10 +399,9 @@ def validate_documents_strict(spark: SparkSession, base: str, strict: bool = Fal
     )
     if not strict:
         return report
-    check = F.when(
-        ~F.col("ok"), F.raise_error(F.concat(F.lit("document failed validation: "), "source_file"))
-    )
-    return report.select("*", check.alias("_check")).drop("_check")
+    # The check is the value of a returned column; a column of its own would be pruned.
+    failure = F.raise_error(F.concat(F.lit("document failed validation: "), "source_file"))
+    return report.withColumn("ok", F.when(F.col("ok"), F.lit(True)).otherwise(failure.cast("boolean")))
 
 
 # ----------------------------------------------------------------- exports
@@ -417,7 +419,7 @@ def export_rates_by_code(spark: SparkSession, base: str, out_dir: str | None = N
     run = new_run_dir(spark, "rates_run")
     parsed = stage(
         elements.parse_items(elements.distinct_elements(read_table(spark, base, "item_elements")))
-        .select("source_file", "idx", "item", "valid", "reason",
+        .select("source_file", "idx", "item", "valid", "reason", "numeric_code",
                 F.when(~F.col("valid"), F.col("element")).alias("element")),
         f"{run}/parsed_items",
     )
@@ -571,8 +573,9 @@ def fetch_remote_references(spark: SparkSession, base: str, store: str | None =
     a rerun with the same store fetches only what it lacks."""
     from pricelens.sources.remote import fetch_and_store, http_get
 
-    return fetch_and_store(spark, _remote_locations(spark, base),
-                           store or new_run_dir(spark, "fetches"), fetch or http_get,
+    # By default the store belongs to the input folder, so that a rerun finds it.
+    own = f"{shared_dir(spark)}/pricelens/fetches/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:32]}"
+    return fetch_and_store(spark, _remote_locations(spark, base), store or own, fetch or http_get,
                            max_concurrent)
 
 
@@ -592,8 +595,9 @@ def refetch_failed_locations(spark: SparkSession, base: str, rounds: int = 3,
 # ----------------------------------------------------------------- models
 
 def rate_prediction_model(spark: SparkSession, base: str, seed: int = 11) -> DataFrame:
-    """Train on 80% of matched rates, score the held-out 20% and flag unusual
-    prices (more than three times above or below the prediction)."""
+    """Predict every matched rate and flag unusual prices (more than three times
+    above or below the prediction).  Each fifth of the rows is scored by a model
+    that was fitted on the other four."""
     from pricelens.operators import models
     from pricelens.plans.stores import stage
 
@@ -601,10 +605,16 @@ def rate_prediction_model(spark: SparkSession, base: str, seed: int = 11) -> Dat
     rows = stage(models.rate_training_rows(_matched(spark, base)), new_run_dir(spark, "rate_model"))
     # A hash of the row, not randomSplit: the split must not change if a lost
     # partition is recomputed with its rows in another order.
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(10))
-    train, test = rows.where(bucket < 8), rows.where(bucket >= 8)
-    model = models.rate_model(train)
-    return models.flag_unusual(model, test)
+    fold = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(5))
+    scored = None
+    for k in range(5):
+        train = rows.where(fold != k)
+        if train.isEmpty():  # a table of a few equal rows has nothing else to learn from
+            train = rows
+        part = models.flag_unusual(models.rate_model(train), rows.where(fold == k)) if not rows.isEmpty() else \
+            models.without_prediction(rows)
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
 
 
 def provider_rate_clusters(spark: SparkSession, base: str, k: int = 5) -> DataFrame:

@@ -53,20 +53,21 @@ def current_records(registry: DataFrame) -> DataFrame:
     return best.select("r.*")
 
 
-def upsert_registry(spark: SparkSession, extract: DataFrame, store_path: str,
-                    out_path: str) -> DataFrame:
-    """Merge an extract into the stored provider table at ``store_path`` (which
-    may not exist yet) and write the merged table to ``out_path``.
+def upsert_registry(spark: SparkSession, extract: DataFrame, store_path: str) -> DataFrame:
+    """Merge an extract into the provider table stored at ``store_path`` (new if missing).
 
+    Each merge writes a new version folder next to the one it read, and later
+    merges read the newest, so a failed merge leaves the table as it was.
     Because the choice is an order, merging is idempotent and independent of
     the order extracts arrive in.
     """
-    incoming = extract.select(*REGISTRY_FIELDS)
-    try:
-        stored = spark.read.parquet(store_path).select(*REGISTRY_FIELDS)
-        incoming = stored.unionByName(incoming)
-    except Exception as exc:  # a missing store means an empty one
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    current_records(incoming).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    from pricelens.plans.stores import _exists
+
+    incoming, version = extract.select(*REGISTRY_FIELDS), 0
+    if _exists(spark, store_path):
+        table = spark.read.parquet(store_path)
+        version = table.agg(F.max("version")).first()[0]
+        incoming = table.where(F.col("version") == version).select(*REGISTRY_FIELDS).unionByName(incoming)
+    out = f"{store_path}/version={version + 1}"
+    current_records(incoming).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -48,7 +48,7 @@ def replace_codes(spark: SparkSession, rates: DataFrame, store_dir: str) -> Data
     run = stage(rates, f"{store_dir}/_runs/latest")
     (
         run.withColumn("code_key", F.col("billing_code"))
-        .repartition("code_key")
+        .repartitionByRange("code_key", F.xxhash64(*run.columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("code_key")
@@ -114,11 +114,10 @@ def merge_plan_files(spark: SparkSession, store_dir: str, batch: DataFrame,
     held = None
     if _exists(spark, log_path):
         held = manifest_current(spark.read.parquet(log_path))
-    cand.write.mode("append").parquet(f"{log_path}/batch={batch_id}")
-    now = manifest_current(spark.read.parquet(log_path))
     if held is None:
-        changed = now
+        now = changed = manifest_current(cand)
     else:
+        now = manifest_current(spark.read.parquet(log_path).select(cand.columns).unionByName(cand))
         changed = now.join(
             held.select("plan_key", F.col("source_file").alias("_held")), "plan_key", "left"
         ).where(F.col("_held").isNull() | (F.col("_held") != F.col("source_file"))).drop("_held")
@@ -126,12 +125,14 @@ def merge_plan_files(spark: SparkSession, store_dir: str, batch: DataFrame,
     rates = flatten_rates(items.join(chosen.select("source_file").distinct(), "source_file", "left_semi"))
     (
         rates.join(chosen, "source_file")
-        .repartition("plan_key")
+        .repartitionByRange("plan_key", F.xxhash64(*rates.columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("plan_key")
         .parquet(f"{store_dir}/rates")
     )
+    # Last, so that a merge stopped before this point is done again.
+    cand.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
 
 def manifest_current(log: DataFrame) -> DataFrame:
@@ -147,8 +148,9 @@ def plan_store_summary(spark: SparkSession, store_dir: str) -> DataFrame:
         f"{store_dir}/rates"
     )
     current = manifest_current(spark.read.parquet(f"{store_dir}/versions"))
-    counts = rates.groupBy("plan_key").agg(F.count(F.lit(1)).alias("rate_rows"))
-    return current.join(counts, "plan_key", "left").select(
+    # A newest file without rates leaves the older file's rows in place; they don't count.
+    counts = rates.groupBy("plan_key", "source_file").agg(F.count(F.lit(1)).alias("rate_rows"))
+    return current.join(counts, ["plan_key", "source_file"], "left").select(
         "plan_key",
         "source_file",
         F.coalesce("rate_rows", F.lit(0).cast("bigint")).alias("rate_rows"),

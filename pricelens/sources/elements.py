@@ -27,6 +27,7 @@ from pricelens.functions.json_values import (
     all_true,
     is_json_number,
     is_json_number_or_text,
+    is_json_object,
     is_json_text,
     json_text,
 )
@@ -93,11 +94,10 @@ def _block_ok(b: Column) -> Column:
 
 
 def _reason(text: Column, parsed_ok: Column, types_ok: Column) -> Column:
-    stripped = F.ltrim(text)
     return (
         F.when(parsed_ok & types_ok, F.lit(None).cast("string"))
-        .when(~stripped.startswith("{"), F.lit("not a JSON object"))
-        .when(F.try_parse_json(text).isNull(), F.lit("malformed or truncated JSON"))
+        .when(~text.rlike(r"^[ \t\n\r]*\{"), F.lit("not a JSON object"))
+        .when(~is_json_object(text), F.lit("malformed or truncated JSON, or not a single object"))
         .when(~parsed_ok, F.lit("a used field has the wrong JSON type (id, rate, list or object)"))
         .otherwise(F.lit("a text field is not a JSON string"))
     )
@@ -136,11 +136,15 @@ def parse_items(elements: DataFrame) -> DataFrame:
         F.from_json(normalize_keys(F.col("element")), schemas.ITEM_PARSE, _JSON_OPTIONS),
     )
     item = F.col("item")
-    parsed_ok = item.isNotNull() & item[schemas.CORRUPT].isNull()
+    parsed_ok = item.isNotNull() & item[schemas.CORRUPT].isNull() & is_json_object(F.col("element"))
     types_ok = item_types_ok(item)
+    # A parsed number forgets how it was written (450.0, 4.5e2), so it is read from the text.
+    code = F.when(
+        ~is_json_text(item["billing_code"]),
+        F.regexp_extract(normalize_keys(F.col("element")), r'"billing_code"\s*:\s*([-+.0-9eE]+)', 1))
     return parsed.withColumn("valid", parsed_ok & types_ok).withColumn(
         "reason", _reason(F.col("element"), parsed_ok, types_ok)
-    )
+    ).withColumn("numeric_code", code)
 
 
 def parse_references(elements: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def parse_references(elements: DataFrame) -> DataFrame:
         F.from_json(normalize_keys(F.col("element")), schemas.REFERENCE_PARSE, _JSON_OPTIONS),
     )
     ref = F.col("ref")
-    parsed_ok = ref.isNotNull() & ref[schemas.CORRUPT].isNull()
+    parsed_ok = ref.isNotNull() & ref[schemas.CORRUPT].isNull() & is_json_object(F.col("element"))
     types_ok = F.coalesce(
         is_json_text(ref["location"]) & groups_ok(ref["provider_groups"]), F.lit(False)
     )
@@ -169,7 +173,7 @@ def body_resolves(parsed: Column, body: Column) -> Column:
     """A body resolves when it is a JSON object whose provider groups decode."""
     return (
         body.isNotNull()
-        & F.ltrim(body).startswith("{")
+        & is_json_object(body)
         & parsed.isNotNull()
         & parsed[schemas.CORRUPT].isNull()
         & groups_ok(parsed["provider_groups"])
@@ -197,7 +201,7 @@ def valid_items_from_parsed(parsed: DataFrame, extra: list[str] | None = None) -
         json_text(it["name"]).alias("name"),
         json_text(it["billing_code_type"]).alias("billing_code_type"),
         json_text(it["billing_code_type_version"]).alias("billing_code_type_version"),
-        json_text(it["billing_code"]).alias("billing_code"),
+        F.coalesce("numeric_code", json_text(it["billing_code"])).alias("billing_code"),
         json_text(it["description"]).alias("description"),
         it["negotiated_rates"].alias("negotiated_rates"),
     )
@@ -242,9 +246,10 @@ def invalid_elements(ref_elements: DataFrame, item_elements: DataFrame) -> DataF
 
 
 # An "npi" list, holding scalars or strings (which may contain brackets).
-_NPI_LIST = r'"npi"\s*:\s*\[((?:[^\[\]"]|"(?:[^"\\]|\\.)*")*)\]'
+# Possessive quantifiers never go back, which on a list of thousands would exhaust the stack.
+_NPI_LIST = r'"npi"\s*:\s*\[((?:[^\[\]"]++|"(?:[^"\\]++|\\.)*+")*+)\]'
 # One JSON scalar inside such a list, exactly as written.
-_SCALAR = r'"(?:[^"\\]|\\.)*"|[^,\s]+'
+_SCALAR = r'"(?:[^"\\]++|\\.)*+"|[^,\s]++'
 
 
 def raw_npi_values(texts: DataFrame, text_col: str) -> DataFrame:
