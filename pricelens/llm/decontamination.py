@@ -26,6 +26,7 @@ from pricelens.llm.columns import map_batches, texts
 _WORD = re.compile(r"\w+")
 _BLOCK = 32
 _END = 1 << 62
+_TABLE = 1 << 23
 
 
 def words(text: str) -> list[str]:
@@ -68,6 +69,13 @@ class ItemIndex:
         # Largest weight of each term; the last entry is for words that no item has.
         self.most = np.array([max(self.weights[t]) for t in range(len(self.terms))] + [0.0])
 
+        # The same for groups of neighbouring items, as a table of bounded size.
+        group = max(4, math.ceil(len(items) * len(self.terms) / _TABLE))
+        self.group_most = np.zeros((len(self.terms) + 1, len(items) // group + 1), np.float32)
+        for t, p in postings.items():
+            for item, weight in p:
+                self.group_most[t, item // group] = max(self.group_most[t, item // group], weight)
+
     def search(self, query: set[int], threshold: float) -> list[tuple[int, float]]:
         """All items that score the threshold or more, by block-max WAND."""
         most = self.most
@@ -139,7 +147,7 @@ class ItemIndex:
             passage = terms[start:end]
             query = set(passage)
             query.discard(none)
-            if self.most[list(query)].sum() < threshold - 1e-9:
+            if not query or self.group_most[list(query)].sum(axis=0).max() < threshold - 1e-4:
                 continue
             for item, score in self.search(query, threshold):
                 overlap = self.overlap(passage, item)
