@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import filters, flatten, matching, references, reports
+from pricelens.operators import comparisons, filters, flatten, matching, references, reports
 from pricelens.plans import manifest
 from pricelens.plans import registry as registry_plans
 from pricelens.session import new_run_dir, shared_dir
@@ -100,6 +100,11 @@ def flatten_rates(spark: SparkSession, base: str) -> DataFrame:
     return _rates(spark, base)
 
 
+def flatten_rates_keep_nulls(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of flatten_rates with missing values left NULL: a missing rate is no price of 0."""
+    return flatten.flatten_rates(_items(spark, base), keep_nulls=True)
+
+
 def flatten_rate_details(spark: SparkSession, base: str) -> DataFrame:
     return flatten.flatten_rate_details(_items(spark, base))
 
@@ -286,6 +291,22 @@ def tin_npi_crosswalk(spark: SparkSession, base: str) -> DataFrame:
     return reports.tin_npi_crosswalk(_providers(spark, base))
 
 
+def shared_provider_groups(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Each provider group with the first identical one; every distinct group is also
+    written once, with its TIN and NPIs, as a Parquet table under ``out_dir``."""
+    from pricelens.plans.stores import stage
+
+    out = out_dir or new_run_dir(spark, "provider_groups")
+    groups = stage(references.shared_provider_groups(
+        references.resolved_references(_refs(spark, base), _fetches(spark, base))), f"{out}/all")
+    is_first = (F.col("source_file") == F.col("first_source_file")) & (F.col("idx") == F.col("first_idx")) & (
+        F.col("position") == F.col("first_position"))
+    groups.where(is_first).select(
+        "source_file", "idx", "position", "tin_type", "tin_value", F.col("npi_list").alias("npis"), "copies"
+    ).write.mode("overwrite").parquet(f"{out}/distinct")
+    return groups.drop("tin_type", "tin_value", "npi_list")
+
+
 def npi_plan_coverage(spark: SparkSession, base: str) -> DataFrame:
     plans = manifest.file_plans(read_table(spark, base, "mrf_files"))
     return reports.npi_plan_coverage(_providers(spark, base), plans)
@@ -319,8 +340,39 @@ def match_rates_to_registry(spark: SparkSession, base: str, out_dir: str | None
     return ordered
 
 
+def prices_for_codes(spark: SparkSession, base: str, billing_codes: list[str] | None = None,
+                     npis: list[str] | None = None) -> DataFrame:
+    """What registered providers have negotiated for chosen billing codes, in report order.
+
+    Codes and NPIs are compared as exact text and chosen before anything is flattened or
+    joined.  Without ``billing_codes``, the code that most items carry is chosen; without
+    ``npis``, all providers.
+    """
+    items, providers = _items(spark, base), _providers(spark, base)
+    if billing_codes is None:
+        most = reports.code_volumes(items).groupBy("billing_code").agg(F.sum("items").alias("n")).orderBy(
+            F.desc("n"), "billing_code").first()
+        billing_codes = [most["billing_code"]] if most else []
+    items = items.where(F.coalesce("billing_code", F.lit("")).isin(billing_codes))
+    if npis is not None:
+        providers = providers.where(F.col("npi").isin(npis))
+    return matching.sort_matched_rates(
+        matching.matched_rates(flatten.flatten_rates(items), providers, _registry(spark, base)))
+
+
+def provider_market_position(spark: SparkSession, base: str) -> DataFrame:
+    """Where each registered provider's rate for a code stands among those of its state."""
+    from pricelens.plans.stores import stage
+
+    states = _registry(spark, base).select("npi", reports.state_name("practice_state").alias("state")).distinct()
+    # Levels and providers both read the middle rates; stage them once.
+    rates = stage(comparisons.provider_market_rates(_rates(spark, base), _providers(spark, base), states),
+                  new_run_dir(spark, "market_rates"))
+    return comparisons.provider_market_position(rates)
+
+
 def match_summary(spark: SparkSession, base: str) -> DataFrame:
-    return reports.match_summary(_matched(spark, base))
+    return reports.match_summary(_rates(spark, base), _providers(spark, base), _registry(spark, base))
 
 
 def preview_matched_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -348,15 +400,15 @@ def rates_by_taxonomy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def provider_rate_range(spark: SparkSession, base: str) -> DataFrame:
-    return reports.provider_rate_range(_npi_rates(spark, base))
+    return reports.provider_rate_range(_rates(spark, base), _providers(spark, base))
 
 
 def approx_distinct_npis_by_code(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_distinct_npis(_npi_rates(spark, base))
+    return reports.approx_distinct_npis(_rates(spark, base), _providers(spark, base))
 
 
 def approx_top_npis_by_rate_rows(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_npis_by_rate_rows(_npi_rates(spark, base))
+    return reports.top_npis_by_rate_rows(_rates(spark, base), _providers(spark, base))
 
 
 def upsert_registry_by_npi(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
@@ -377,6 +429,25 @@ def plan_rate_changes(spark: SparkSession, base: str) -> DataFrame:
     return manifest.plan_rate_changes(_npi_rates(spark, base), read_table(spark, base, "mrf_files"))
 
 
+def plan_rate_history(spark: SparkSession, base: str) -> DataFrame:
+    """From which document date until which each provider's rate in a plan held."""
+    given = flatten.flatten_rates(_items(spark, base), keep_nulls=True).where(F.col("negotiated_rate").isNotNull())
+    versions = manifest.plan_versions(read_table(spark, base, "mrf_files"), read_table(spark, base, "item_elements"))
+    return comparisons.plan_rate_history(given.na.fill(0, ["provider_reference"]).na.fill(""),
+                                         _providers(spark, base), versions)
+
+
+def plan_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """The price level of each plan's current file on the services it shares with others."""
+    return comparisons.plan_price_index(_rates(spark, base), _providers(spark, base), latest_file_per_plan(spark, base))
+
+
+def plan_network_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Providers that joined or left each plan's network from one document date to the next."""
+    versions = manifest.plan_versions(read_table(spark, base, "mrf_files"), read_table(spark, base, "ref_elements"))
+    return comparisons.plan_network_changes(_providers(spark, base), fetch_failures(spark, base), versions)
+
+
 def file_landing_report(spark: SparkSession, base: str) -> DataFrame:
     return manifest.file_landing_report(
         read_table(spark, base, "mrf_files"),
@@ -438,6 +509,20 @@ def export_rates_by_code(spark: SparkSession, base: str, out_dir: str | None = N
     return staged.groupBy("billing_code").agg(F.count(F.lit(1)).alias("rate_rows"))
 
 
+def export_rates_by_plan(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write each plan's rates as CSV by plan and billing code; return documents and rows
+    of each.  Documents without a plan are not exported."""
+    from pricelens.plans.stores import stage
+
+    plans = manifest.landings(read_table(spark, base, "mrf_files")).where(F.col("plan_key").isNotNull()).select(
+        "source_file", "plan_key").distinct()
+    rates = stage(_rates(spark, base).join(plans, "source_file"), new_run_dir(spark, "plan_export_rows"))
+    exports.write_rates_by_plan(rates, out_dir or new_run_dir(spark, "rates_by_plan"))
+    return rates.groupBy("plan_key", "billing_code", "source_file").agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "plan_key", "billing_code"
+    ).agg(F.count(F.lit(1)).alias("documents"), F.sum("n").alias("rate_rows"))
+
+
 def append_rates_rerun(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Append this run's rates to per-code files left by earlier runs."""
     out = out_dir or new_run_dir(spark, "rates_by_code")
@@ -534,6 +619,13 @@ def stream_flatten_rates(spark: SparkSession, base: str, out_dir: str | None = N
     return run(spark, _table_path(base, "item_elements"), out_dir or new_run_dir(spark, "stream_rates"))
 
 
+def stream_quarantine_elements(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    from pricelens.streaming.jobs import stream_quarantine_elements as run
+
+    return run(spark, _table_path(base, "ref_elements"), _table_path(base, "item_elements"),
+               out_dir or new_run_dir(spark, "stream_quarantine"))
+
+
 def stream_latest_fetch_outcomes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     from pricelens.streaming.jobs import stream_latest_fetch_outcomes as run
 

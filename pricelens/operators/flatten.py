@@ -23,14 +23,18 @@ def _text_or_empty(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
-def _price_columns(p: Column) -> list[Column]:
+def _or_default(c: Column, default: object, keep_nulls: bool) -> Column:
+    return c if keep_nulls else F.coalesce(c, F.lit(default))
+
+
+def _price_columns(p: Column, keep_nulls: bool = False) -> list[Column]:
+    modifiers = F.transform(p["billing_code_modifier"], json_text)
+    given = F.when(modifiers.isNotNull(), join_modifiers(modifiers))
     return [
-        F.coalesce(json_double(p["negotiated_rate"]), F.lit(0.0)).alias("negotiated_rate"),
-        _text_or_empty(json_text(p["negotiated_type"])).alias("negotiated_type"),
-        _text_or_empty(json_text(p["billing_class"])).alias("billing_class"),
-        join_modifiers(F.transform(p["billing_code_modifier"], json_text)).alias(
-            "billing_code_modifier"
-        ),
+        _or_default(json_double(p["negotiated_rate"]), 0.0, keep_nulls).alias("negotiated_rate"),
+        _or_default(json_text(p["negotiated_type"]), "", keep_nulls).alias("negotiated_type"),
+        _or_default(json_text(p["billing_class"]), "", keep_nulls).alias("billing_class"),
+        (given if keep_nulls else join_modifiers(modifiers)).alias("billing_code_modifier"),
     ]
 
 
@@ -51,19 +55,19 @@ def _prices(items: DataFrame, keep: list[str], positions: bool = False) -> DataF
     )
 
 
-def _explode_ids(per_price: DataFrame, positions: bool = False) -> DataFrame:
-    """One row per id of the block; a null id becomes 0."""
+def _explode_ids(per_price: DataFrame, positions: bool = False, keep_nulls: bool = False) -> DataFrame:
+    """One row per id of the block; a null id becomes 0 unless nulls are kept."""
     if positions:
         exploded = per_price.select("*", F.posexplode("ids").alias("id_pos", "_id"))
     else:
         exploded = per_price.select("*", F.explode("ids").alias("_id"))
     return exploded.select(
-        "*", F.coalesce("_id", F.lit(0).cast("bigint")).alias("provider_reference")
+        "*", _or_default(F.col("_id"), 0, keep_nulls).cast("bigint").alias("provider_reference")
     )
 
 
 def flatten_rates(
-    items: DataFrame, positions: bool = False, modifier_list: bool = False
+    items: DataFrame, positions: bool = False, modifier_list: bool = False, keep_nulls: bool = False
 ) -> DataFrame:
     """Flatten valid items to one row per item, block, price and provider id.
 
@@ -73,6 +77,7 @@ def flatten_rates(
 
     ``positions`` adds idx, block_pos, price_pos and id_pos, which identify a
     row uniquely; ``modifier_list`` adds the price's modifier list as given.
+    With ``keep_nulls``, what a document does not give stays NULL.
     """
     key = ["idx"] if positions else []
     keep = ["source_file", *key, *_ITEM_TEXT]
@@ -87,12 +92,12 @@ def flatten_rates(
         "source_file",
         *key,
         *pos_cols,
-        *[_text_or_empty(F.col(c)).alias(c) for c in _ITEM_TEXT],
-        *_price_columns(F.col("p")),
+        *[_or_default(F.col(c), "", keep_nulls).alias(c) for c in _ITEM_TEXT],
+        *_price_columns(F.col("p"), keep_nulls),
         *extra,
         "ids",
     )
-    return _explode_ids(per_price, positions).select(
+    return _explode_ids(per_price, positions, keep_nulls).select(
         "source_file",
         *key,
         *pos_cols,

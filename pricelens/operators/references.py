@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.json_values import json_text
+from pricelens.functions.npi import is_kept_npi, npi_text
 from pricelens.operators.flatten import flatten_provider_groups
 from pricelens.sources.fetches import location_outcomes
 
@@ -114,6 +116,36 @@ def resolved_references(references: DataFrame, fetches: DataFrame) -> DataFrame:
     return local.unionByName(remote)
 
 
+def shared_provider_groups(resolved: DataFrame) -> DataFrame:
+    """Every provider group of the resolved references with the first identical one.
+
+    Groups are identical when TIN type, TIN value and the set of kept NPIs are equal.
+    They are compared by a SHA-256 of these, so lists of thousands of NPIs are not
+    shuffled as keys.  Columns: source_file, idx, position, provider_group_id, npis,
+    copies, first_source_file, first_idx, first_position, and the group itself as
+    tin_type, tin_value and npi_list.
+    """
+    texts = F.transform("g.npi", npi_text)
+    kept = F.array_sort(F.array_distinct(F.filter(texts, is_kept_npi)))
+    groups = resolved.select(
+        "source_file", "idx", "provider_group_id", F.posexplode("provider_groups").alias("position", "g")
+    ).select(
+        "source_file", "idx", "position", "provider_group_id",
+        F.coalesce(json_text(F.col("g.tin.type")), F.lit("")).alias("tin_type"),
+        F.coalesce(json_text(F.col("g.tin.value")), F.lit("")).alias("tin_value"),
+        F.coalesce(kept, F.array().cast("array<string>")).alias("npi_list"),
+    ).withColumn("content", F.sha2(F.to_json(F.struct("tin_type", "tin_value", "npi_list")), 256))
+    place = F.struct("source_file", "idx", "position")
+    same = groups.groupBy("content").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
+    return groups.join(same, "content").select(
+        "source_file", "idx", "position", "provider_group_id",
+        F.size("npi_list").cast("bigint").alias("npis"), "copies",
+        F.col("first.source_file").alias("first_source_file"),
+        F.col("first.idx").alias("first_idx"),
+        F.col("first.position").alias("first_position"),
+        "tin_type", "tin_value", "npi_list")
+
+
 def resolve_provider_groups(references: DataFrame, fetches: DataFrame) -> DataFrame:
     """One row per resolved reference, group and kept NPI."""
     return flatten_provider_groups(resolved_references(references, fetches))

@@ -15,6 +15,7 @@ from pricelens.functions.json_values import json_text
 from pricelens.functions.npi import is_kept_npi
 from pricelens.functions.text import export_file_name, format_rate, output_key
 from pricelens.operators.distribution import exact_median
+from pricelens.operators.matching import attach_npis, registry_records
 
 
 def _size(c: Column) -> Column:
@@ -113,14 +114,20 @@ def tin_type_distribution(resolved_refs: DataFrame) -> DataFrame:
     )
 
 
-def match_summary(matched: DataFrame) -> DataFrame:
+def match_summary(rates: DataFrame, providers: DataFrame, registry: DataFrame) -> DataFrame:
     """One row: rows, npis, group_ids (equal ids of different documents count
-    once) and groups (distinct (source_file, provider_group_id))."""
-    return matched.agg(
-        F.count(F.lit(1)).alias("rows"),
+    once) and groups (distinct (source_file, provider_group_id)).
+
+    Rates are counted per provider reference before the join, which then has one row
+    per reference and NPI.
+    """
+    records = registry_records(registry).groupBy("npi").agg(F.count(F.lit(1)).alias("records"))
+    per_reference = rates.groupBy("source_file", "provider_reference").agg(F.count(F.lit(1)).alias("c"))
+    return attach_npis(per_reference, providers).join(records, "npi").agg(
+        F.coalesce(F.sum(F.col("c") * F.col("provider_rows") * F.col("records")), F.lit(0)).cast("bigint").alias("rows"),
         F.count_distinct("npi").alias("npis"),
-        F.count_distinct("provider_group_id").alias("group_ids"),
-        F.count_distinct("source_file", "provider_group_id").alias("groups"),
+        F.count_distinct("provider_reference").alias("group_ids"),
+        F.count_distinct("source_file", "provider_reference").alias("groups"),
     )
 
 
@@ -157,18 +164,21 @@ def rate_stats_by_code(rates: DataFrame) -> DataFrame:
     )
 
 
-def provider_rate_range(npi_rates: DataFrame) -> DataFrame:
+def provider_rate_range(rates: DataFrame, providers: DataFrame) -> DataFrame:
     """Lowest and highest rate per NPI, code, code type and price type.
 
-    Aggregated per document first, then per key, so distinct documents need
-    no distinct-count expansion.
+    Aggregated per provider reference before NPIs are attached, then per document and
+    per key, so distinct documents need no distinct-count expansion.
     """
     key = ["npi", *_CODE_KEY]
-    per_doc = npi_rates.groupBy(*key, "source_file").agg(
+    per_reference = rates.groupBy("source_file", "provider_reference", *_CODE_KEY).agg(
         F.count(F.lit(1)).alias("c"),
         F.min("negotiated_rate").alias("lo"),
         F.max("negotiated_rate").alias("hi"),
     )
+    per_doc = attach_npis(per_reference, providers).groupBy(*key, "source_file").agg(
+        F.sum(F.col("c") * F.col("provider_rows")).alias("c"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    )
     return per_doc.groupBy(*key).agg(
         F.sum("c").cast("bigint").alias("rate_rows"),
         F.min("lo").alias("min_rate"),
@@ -292,14 +302,16 @@ def approx_rate_quantiles(rates: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_npis(npi_rates: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_distinct_npis(rates: DataFrame, providers: DataFrame, lg_k: int = 14) -> DataFrame:
     """Rate rows and an HLL estimate of distinct NPIs per code and code type.
 
     HLL sketches are small, fixed-size buffers merged across partitions; for
     small sets they hold the hashed values themselves and count exactly.
     """
-    agg = npi_rates.groupBy("billing_code", "billing_code_type").agg(
-        F.count(F.lit(1)).alias("rate_rows"),
+    per_reference = rates.groupBy("source_file", "provider_reference", "billing_code", "billing_code_type").agg(
+        F.count(F.lit(1)).alias("c"))
+    agg = attach_npis(per_reference, providers).groupBy("billing_code", "billing_code_type").agg(
+        F.sum(F.col("c") * F.col("provider_rows")).alias("rate_rows"),
         F.hll_sketch_agg("npi", lg_k).alias("sk"),
     )
     return agg.select(
@@ -310,14 +322,16 @@ def approx_distinct_npis(npi_rates: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def top_npis_by_rate_rows(npi_rates: DataFrame, n: int = 100) -> DataFrame:
+def top_npis_by_rate_rows(rates: DataFrame, providers: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` NPIs with the most rate rows, ranked by count then NPI.
 
     Counts per NPI combine map-side, so hot NPIs reach the shuffle as one
     partial count per partition; the top ``n`` is a per-partition top-k.
     """
     order = [F.desc("rate_rows"), F.asc("npi")]
-    counts = npi_rates.groupBy("npi").agg(F.count(F.lit(1)).alias("rate_rows"))
+    per_reference = rates.groupBy("source_file", "provider_reference").agg(F.count(F.lit(1)).alias("c"))
+    counts = attach_npis(per_reference, providers).groupBy("npi").agg(
+        F.sum(F.col("c") * F.col("provider_rows")).alias("rate_rows"))
     top = counts.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "npi", "rate_rows"
@@ -445,9 +459,13 @@ def rates_by_group(matched: DataFrame, group: Column, name: str, with_range: boo
     return stats.join(med, keys, "left")
 
 
+def state_name(state: str) -> Column:
+    """A registry state in upper case without outer spaces, '' when missing."""
+    return F.upper(F.regexp_replace(F.coalesce(state, F.lit("")), r"(?U)^\s+|\s+$", ""))
+
+
 def rates_by_state(matched: DataFrame) -> DataFrame:
-    state = F.upper(F.regexp_replace(F.coalesce("state", F.lit("")), r"(?U)^\s+|\s+$", ""))
-    return rates_by_group(matched, state, "state", with_range=False).select(
+    return rates_by_group(matched, state_name("state"), "state", with_range=False).select(
         "state", *_CODE_KEY, "rate_rows", "npis", "median_rate"
     )
 

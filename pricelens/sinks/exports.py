@@ -4,8 +4,8 @@ Rate exports hold one CSV folder per billing code.  The code is copied to a
 ``code_key`` partition column so it also stays in the file body: partition
 folder names are escaped by Spark and an empty code becomes the default
 partition, so the body is the source of truth on read-back.  CSV settings
-quote fields with commas or quotes, keep outer spaces, and write empty
-strings as ``""`` so they read back as '' rather than NULL.  A failed write
+quote every field, so that commas, quotes and outer spaces survive other
+readers too.  A failed write
 raises and fails the job.
 """
 
@@ -20,7 +20,8 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "emptyValue": '""',
+    "quoteAll": "true",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -72,9 +73,10 @@ def _reader(spark: SparkSession):
     return r
 
 
-def rate_file_rows(rates: DataFrame) -> DataFrame:
+def rate_file_rows(rates: DataFrame, *also: str) -> DataFrame:
     """Rate rows as they appear in the export: rate with six decimals."""
     return rates.select(
+        *also,
         "provider_reference",
         format_rate(F.col("negotiated_rate")).alias("negotiated_rate"),
         *RATE_FILE_COLUMNS[2:],
@@ -92,12 +94,22 @@ def write_rates_by_code(rates: DataFrame, out_dir: str, mode: str = "overwrite",
     ``mode="append"`` adds to folders left by earlier runs;
     ``mode="dynamic"`` replaces only the codes present in ``rates``.
     """
-    rows = rate_file_rows(rates)
-    clustered = rows.repartitionByRange("code_key", F.xxhash64(*rows.columns))
-    w = _writer(clustered.sortWithinPartitions("code_key"), "overwrite" if mode == "dynamic" else mode)
+    _write_partitioned(rate_file_rows(rates), ["code_key"], out_dir, mode, max_records_per_file)
+
+
+def write_rates_by_plan(rates: DataFrame, out_dir: str, max_records_per_file: int = 5_000_000) -> None:
+    """Write one CSV folder per plan and billing code with a header, replacing earlier
+    output.  ``rates`` has a plan_key; source_file comes first in the files."""
+    rows = rate_file_rows(rates, "source_file", "plan_key")
+    _write_partitioned(rows, ["plan_key", "code_key"], out_dir, "overwrite", max_records_per_file)
+
+
+def _write_partitioned(rows: DataFrame, keys: list[str], out_dir: str, mode: str, max_records_per_file: int) -> None:
+    clustered = rows.repartitionByRange(*keys, F.xxhash64(*rows.columns))
+    w = _writer(clustered.sortWithinPartitions(*keys), "overwrite" if mode == "dynamic" else mode)
     if mode == "dynamic":
         w = w.option("partitionOverwriteMode", "dynamic")
-    w.option("maxRecordsPerFile", max_records_per_file).partitionBy("code_key").csv(out_dir)
+    w.option("maxRecordsPerFile", max_records_per_file).partitionBy(*keys).csv(out_dir)
 
 
 def _text_defaults(df: DataFrame, numeric: tuple[str, ...]) -> DataFrame:
