@@ -29,10 +29,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_MULTIPLIER, _PIECE), _powers(_INVERSE, _PIECE)
 
 
-def _power(table: np.ndarray, base: int, at: np.ndarray) -> np.ndarray:
-    """base ** at, modulo 2 ** 64."""
-    step = _powers(pow(base, _PIECE, 1 << 64), int(at.max(initial=0)) // _PIECE + 1)
-    return table[at % _PIECE] * step[at // _PIECE]
+def _inverse_power(at: np.ndarray) -> np.ndarray:
+    """_INVERSE ** at, modulo 2 ** 64."""
+    step = _powers(pow(_INVERSE, _PIECE, 1 << 64), int(at.max(initial=0)) // _PIECE + 1)
+    return _DOWN[at % _PIECE] * step[at // _PIECE]
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +49,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     last[ends] = ~apart[ends]
     start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
-    place = np.arange(len(data))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((_LOWER[data] + np.uint64(1)) * _power(_UP, _MULTIPLIER, place))])
-    value = (total[stop] - total[start]) * _power(_DOWN, _INVERSE, start)
+    # Piece by piece, so that only the sums themselves take eight bytes per byte of text.
+    total = np.zeros(len(data) + 1, np.uint64)
+    for at in range(0, len(data), _PIECE):
+        part = _LOWER[data[at:at + _PIECE]] + np.uint64(1)
+        total[at + 1:at + 1 + len(part)] = part * _UP[:len(part)] * np.uint64(pow(_MULTIPLIER, at, 1 << 64))
+    np.cumsum(total, out=total)
+    value = (total[stop] - total[start]) * _inverse_power(start)
     return mix(value + (stop - start).astype(np.uint64)), np.searchsorted(start, offsets)
 
 
