@@ -19,15 +19,17 @@ from pricelens.llm.columns import look_up, texts
 from pricelens.llm.decontamination import words
 
 FEATURES = 1 << 18
-_KNOWN: dict[str, int] = {}
 
 
-def word_features(batch: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its words' feature numbers and 1 + log of how often they occur."""
-    if len(_KNOWN) > 500_000:
-        _KNOWN.clear()
-    learn = lambda new: _KNOWN.update((w, zlib.crc32(w.encode()) % FEATURES) for w in new)
-    counted = (np.unique(np.array(x, np.int64), return_counts=True) for x in look_up(list(map(words, batch)), _KNOWN, learn))
+def word_features(batch: list[str], known: dict[str, int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per text, its words' feature numbers and 1 + log of how often they occur.
+
+    ``known`` keeps words met before; it starts anew when it holds many.
+    """
+    if len(known) > 300_000:
+        known.clear()
+    learn = lambda new: known.update((w, zlib.crc32(w.encode()) % FEATURES) for w in new)
+    counted = (np.unique(np.array(x, np.int64), return_counts=True) for x in look_up(list(map(words, batch)), known, learn))
     return [(feature, 1 + np.log(n)) for feature, n in counted]
 
 
@@ -39,9 +41,9 @@ class SeverityModel:
     rarity: np.ndarray
     cuts: np.ndarray
 
-    def expected_severity(self, batch: list[str]) -> np.ndarray:
+    def expected_severity(self, batch: list[str], known: dict[str, int]) -> np.ndarray:
         margins = []
-        for feature, count in word_features(batch):
+        for feature, count in word_features(batch, known):
             value = count * self.rarity[feature]
             size = np.sqrt(value @ value)
             margins.append(value @ self.weights[feature] / size if size else -np.inf)
@@ -58,7 +60,7 @@ def fit_severity(batch: list[str], grades: np.ndarray, n_grades: int, least_text
 
     Words in fewer than ``least_texts`` texts count for nothing.
     """
-    found = word_features(batch)
+    found = word_features(batch, {})
     row = np.repeat(np.arange(len(found)), [len(f) for f, _ in found])
     feature, value = (np.concatenate(c) for c in zip(*found))
     holding = np.bincount(feature, minlength=FEATURES)
@@ -132,10 +134,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         np.frombuffer(fitted[0]["cuts"]))) if fitted else None
 
     def score(batches):
+        known: dict[str, int] = {}  # goes with the task, so that the worker's next task has the memory
         for batch in batches:
             severity = np.zeros(batch.num_rows)
             if model is not None and batch.num_rows:
-                severity = model.value.expected_severity(texts(batch.column(1)))
+                severity = model.value.expected_severity(texts(batch.column(1)), known)
             yield pa.RecordBatch.from_pydict({
                 id_col: batch.column(0), "expected_severity": severity, "is_toxic": severity >= limit})
 
