@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.plans.stores import stage
+from pricelens.session import new_run_dir
+
 # A sketch's relative standard error, times the root of its number of registers.
 _STANDARD_ERROR = 1.04
 
@@ -25,16 +28,21 @@ def _words(line: Column) -> Column:
 
 
 def boilerplate_lines(lines: DataFrame, least_sites: int, registers_log2: int = 10) -> DataFrame:
-    """Keys of lines on ``least_sites`` sites or more, from rows of ``key`` and ``site``."""
+    """Keys of lines on ``least_sites`` sites or more, from rows of ``key`` and ``site``.
+
+    They are written as a table, as are the sketches' findings: lines are then sketched
+    once, and a join with either can split a line that fills many rows.
+    """
+    spark = lines.sparkSession
     spread = lines.groupBy("key").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(registers_log2))).alias("sites"),
         F.count("site").alias("rows")).where(F.col("rows") >= least_sites)
     margin = 4 * _STANDARD_ERROR / 2 ** (registers_log2 / 2)
-    likely = spread.where(F.col("sites") >= least_sites * (1 - margin)).withColumn(
-        "sure", F.col("sites") > least_sites * (1 + margin) + 1)
+    likely = stage(spread.where(F.col("sites") >= least_sites * (1 - margin)).select(
+        "key", (F.col("sites") > least_sites * (1 + margin) + 1).alias("sure")), new_run_dir(spark, "likely_lines"))
     exact = lines.join(likely.where("not sure").select("key"), "key", "left_semi").groupBy("key", "site").count()
     exact = exact.groupBy("key").agg(F.count("site").alias("sites")).where(F.col("sites") >= least_sites)
-    return likely.where("sure").select("key").unionByName(exact.select("key"))
+    return stage(likely.where("sure").select("key").unionByName(exact.select("key")), new_run_dir(spark, "shared_lines"))
 
 
 def remove_boilerplate(docs: DataFrame, least_sites: int = 10, most_words: int = 30, id_col: str = "doc_id",
