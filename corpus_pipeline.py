@@ -27,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take short lines that many sources share out of every document."""
+    """Take lines that many sources share out of every document."""
     apply_recommended_conf(spark)
     cleaned = line_dedup.remove_boilerplate(docs)
     if "n_chars" in docs.columns:

@@ -77,7 +77,7 @@ def token_archive(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 
 def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the short lines that many sources share."""
+    """Documents without the lines that many sources share."""
     return line_dedup.remove_boilerplate(read_table(spark, folder, "documents"))
 
 

@@ -1,4 +1,4 @@
-"""Removing boilerplate lines: short lines that many sites share.
+"""Removing boilerplate lines: lines of any length that many sites share.
 
 Each distinct line carries a HyperLogLog sketch of the sites it occurs on;
 sketches merge as lines are grouped.  Where a sketch's estimate is too close to
@@ -23,10 +23,6 @@ def _line_key(line: Column) -> Column:
     return F.when(text != "", F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
 
 
-def _words(line: Column) -> Column:
-    return F.size(F.split(F.trim(line), r"\s+"))
-
-
 def boilerplate_lines(lines: DataFrame, least_sites: int, registers_log2: int = 10) -> DataFrame:
     """Keys of lines on ``least_sites`` sites or more, from rows of ``key`` and ``site``.
 
@@ -45,12 +41,11 @@ def boilerplate_lines(lines: DataFrame, least_sites: int, registers_log2: int =
     return stage(likely.where("sure").select("key").unionByName(exact.select("key")), new_run_dir(spark, "shared_lines"))
 
 
-def remove_boilerplate(docs: DataFrame, least_sites: int = 10, most_words: int = 30, id_col: str = "doc_id",
-                       text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """Drop lines of up to ``most_words`` words that occur on ``least_sites`` sites or more.
+def remove_boilerplate(docs: DataFrame, least_sites: int = 10, id_col: str = "doc_id", text_col: str = "text",
+                       site_col: str = "source") -> DataFrame:
+    """Drop lines that occur on ``least_sites`` sites or more.
 
-    Longer shared lines are copied content, which is for duplicate removal to
-    judge.  A document that has nothing but boilerplate keeps its text, so that no
+    A document that has nothing but boilerplate keeps its text, so that no
     document is emptied.  Returns ``docs`` with the text column cleaned and
     ``lines_removed`` added (replacing a column of that name).  A null text stays
     null, a null site counts as none, rows with a null id stay as they are, and of
@@ -58,14 +53,12 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 10, most_words: int =
     """
     split = F.split(F.col(text_col), "\n")
     lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
-                        F.explode(split).alias("line")).where(_words(F.col("line")) <= most_words)
+                        F.explode(split).alias("line"))
     lines = lines.select("id", "site", _line_key(F.col("line")).alias("key")).where("key is not null")
     found = boilerplate_lines(lines.select("key", "site"), least_sites)
     per_doc = lines.join(found, "key", "left_semi").where("id is not null").groupBy("id").agg(
         F.collect_set("key").alias("_boilerplate"))
-    short = lambda line: _words(line) <= most_words
-    kept = F.filter(split, lambda line: ~F.coalesce(
-        short(line) & F.array_contains("_boilerplate", _line_key(line)), F.lit(False)))
+    kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains("_boilerplate", _line_key(line)), F.lit(False)))
     cleaned = docs.drop("lines_removed").join(
         per_doc.withColumnRenamed("id", "_boilerplate_id"), F.col(id_col) == F.col("_boilerplate_id"), "left")
     cleaned = cleaned.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))

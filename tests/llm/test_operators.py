@@ -157,6 +157,13 @@ def test_boilerplate_lines_go_but_no_document_is_emptied(spark):
     assert got[101] == (None, 0) and got[102] == ("Rare\nRare", 0) and len(got) == len(rows)
 
 
+def test_long_shared_lines_go(spark):
+    passage = " ".join(f"word{k}" for k in range(60))
+    rows = [(i, f"own line {i}\n{passage}", f"s{i}", "") for i in range(12)]
+    got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["text"], r["lines_removed"]) for r in got} == {(f"own line {i}", 1) for i in range(12)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts with made-up insults.
     rng = np.random.default_rng(4)
