@@ -2,11 +2,12 @@
 
 The items form an inverted index with BM25 weights, cut into blocks that know
 their largest weight.  Every passage of every document is a query: block-max WAND
-skips the items that cannot reach the threshold and returns all others.  What it
-returns is then verified: the item's question and its answer must both be there.
+skips the items that cannot be there and returns all others.  What it returns is
+then verified: the item's question and its answer must both be there, and a changed
+word counts as one word of them.
 
-Weights are divided by the item's own score, so that a passage holding the whole
-item scores 1 and one threshold fits items of any length.
+Weights are divided by the least score that an item keeps when as many of its words
+are changed as may be, so that one threshold, 1, fits all items and loses none.
 """
 
 from __future__ import annotations
@@ -38,31 +39,63 @@ def _runs(sequence: list[int], n: int) -> set[tuple[int, ...]]:
     return {tuple(sequence[i:i + n]) for i in range(max(1, len(sequence) - n + 1))} if sequence else set()
 
 
+def _edits(part: dict[int, int], n: int, passage: list[int]) -> int:
+    """Fewest words to change, add or leave out for a part of n words to stand in the passage.
+
+    ``part`` has each word's places as bits; a column of the table of distances is kept
+    as the bits of its steps up and down (Myers 1999).
+    """
+    every, last = (1 << n) - 1, 1 << (n - 1)
+    up, down, edits, least = every, 0, n, n
+    for word in passage:
+        same = part.get(word, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, fewer = down | (every & ~(across | up)), up & across
+        if more & last:
+            edits += 1
+        elif fewer & last:
+            edits -= 1
+            least = min(least, edits)
+        more, fewer, same = more << 1, fewer << 1, same | down
+        up, down = (fewer | ~(same | more)) & every, more & same & every
+    return least
+
+
 class ItemIndex:
-    """BM25 inverted index of (item id, question, answer)."""
+    """BM25 inverted index of (item id, question, answer).
 
-    def __init__(self, items: list[tuple[int, str, str]], k1: float = 1.2, b: float = 0.75, run: int = 5):
+    An item is found where ``least_overlap`` of its question and of its answer are there.
+    """
+
+    def __init__(self, items: list[tuple[int, str, str]], k1: float = 1.2, b: float = 0.75, run: int = 5,
+                 least_overlap: float = 0.8):
         items = [(i, q, a) for i, q, a in items if words(q) or words(a)]
         split = [(words(q), words(a)) for _, q, a in items]
-        self.ids, self.run = [i for i, _, _ in items], run
+        self.ids, self.run, self.least_overlap = [i for i, _, _ in items], run, least_overlap
         self.terms: dict[str, int] = {}
         for q, a in split:
             for w in q + a:
                 self.terms.setdefault(w, len(self.terms))
         self.sequences = [tuple([self.terms[w] for w in part] for part in pair) for pair in split]
         self.checks = [tuple(_runs(part, run) for part in pair) for pair in self.sequences]
+        self.places = [tuple({t: sum(1 << k for k, u in enumerate(part) if u == t) for t in set(part)} for part in pair)
+                       for pair in self.sequences]
         lengths = [len(q) + len(a) for q, a in split]
         self.longest = max(lengths, default=1)
         mean = sum(lengths) / max(1, len(lengths))
         counts = [Counter(q + a) for q, a in self.sequences]
         holding = Counter(t for c in counts for t in c)
         postings = defaultdict(list)
+        self.least_score = []  # of a passage that has the item, as a share of the whole item's score
         for item, (count, n) in enumerate(zip(counts, lengths)):
             score = {t: math.log(1 + (len(items) - holding[t] + 0.5) / (holding[t] + 0.5))
                      * f * (k1 + 1) / (f + k1 * (1 - b + b * n / mean)) for t, f in count.items()}
             total = sum(score.values())
+            lost = sum(sum(sorted((score[t] for t in set(part)), reverse=True)[:int(len(part) * (1 - least_overlap) + 1e-9)])
+                       for part in self.sequences[item])
+            self.least_score.append(max(1 - lost / total, 1e-6))
             for t, s in score.items():
-                postings[t].append((item, s / total))
+                postings[t].append((item, s / total / self.least_score[item]))
         self.items = {t: [i for i, _ in p] for t, p in postings.items()}
         self.weights = {t: [w for _, w in p] for t, p in postings.items()}
         self.block_most = {t: [max(w[i:i + _BLOCK]) for i in range(0, len(w), _BLOCK)] for t, w in self.weights.items()}
@@ -121,38 +154,48 @@ class ItemIndex:
         return found
 
     def overlap(self, passage: list[int], item: int) -> float:
-        """The smaller of the shares of the question's and the answer's word runs that the passage has."""
-        shares = []
-        for part, runs in zip(self.sequences[item], self.checks[item]):
+        """The smaller of the shares of the question and of the answer that the passage has.
+
+        A part's share is that of its words that stand there in one piece, less one for
+        each word put in between, or that of its word runs found anywhere, if larger.
+        """
+        least = 1.0
+        for part, runs, places in zip(self.sequences[item], self.checks[item], self.places[item]):
             if runs:
-                n = min(self.run, len(part))
-                shares.append(len(runs & _runs(passage, n)) / len(runs))
-        return min(shares, default=0.0)
+                n = len(part)
+                share = len(runs & _runs(passage, min(self.run, n))) / len(runs)
+                if share < 1:
+                    share = max(share, (n - _edits(places, n, passage)) / n)
+                least = min(least, share)
+                if least < self.least_overlap:
+                    break
+        return least
 
-    def leaks(self, text: str, threshold: float, least_overlap: float) -> dict[int, tuple[float, float, int]]:
+    def leaks(self, text: str) -> dict[int, tuple[float, float, int]]:
         """Per item found in a text: its best score, overlap, and the passage's first word.
 
-        Passages are twice as long as the longest item and start one such length
-        apart, so each place where an item fits lies whole within a passage.
+        Passages are twice as long as the longest item with as many words added as may
+        be, and start one such length apart, so each place where an item fits lies whole
+        within a passage.
         """
         none = len(self.terms)
         get = self.terms.get
         terms = [get(w, none) for w in words(text)]
         bounds = np.concatenate([[0.0], np.cumsum(self.most[terms])]) if terms else np.zeros(1)
-        step, found = self.longest, {}
+        step, found = math.ceil(self.longest * (2 - self.least_overlap)), {}
         for start in range(0, max(1, len(terms) - step), step):
             end = min(len(terms), start + 2 * step)
-            if bounds[end] - bounds[start] < threshold - 1e-9:
+            if bounds[end] - bounds[start] < 1 - 1e-9:
                 continue
             passage = terms[start:end]
             query = set(passage)
             query.discard(none)
-            if not query or self.group_most[list(query)].sum(axis=0).max() < threshold - 1e-4:
+            if not query or self.group_most[list(query)].sum(axis=0).max() < 1 - 1e-4:
                 continue
-            for item, score in self.search(query, threshold):
+            for item, score in self.search(query, 1 - 1e-9):
                 overlap = self.overlap(passage, item)
-                if overlap >= least_overlap and (item not in found or overlap > found[item][1]):
-                    found[item] = score, overlap, start
+                if overlap >= self.least_overlap and (item not in found or overlap > found[item][1]):
+                    found[item] = score * self.least_score[item], overlap, start
         return found
 
 
@@ -165,11 +208,13 @@ def split_answer(text) -> tuple:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               threshold: float = 0.7, least_overlap: float = 0.8, index_bytes: int = 16 << 20) -> DataFrame:
+               least_overlap: float = 0.8, index_bytes: int = 16 << 20) -> DataFrame:
     """Benchmark items that documents contain.
 
     ``items`` has ``item_id``, ``question`` and ``answer``; one of the two may be null or
-    empty, an item without words is never found.  Returns the id column, ``item_id``,
+    empty, an item without words is never found.  An item is found where at least
+    ``least_overlap`` of its question's and of its answer's words are there, so a part
+    of fewer than five words must be whole by default.  Returns the id column, ``item_id``,
     ``score``, ``overlap`` and ``first_word`` (where the passage starts), one row per
     document row and item.  Null and empty texts hold no item.
 
@@ -186,12 +231,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part)
         index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex([tuple(r) for r in chosen.orderBy("item_id", "question", "answer").collect()]))
+            ItemIndex([tuple(r) for r in chosen.orderBy("item_id", "question", "answer").collect()],
+                      least_overlap=least_overlap))
 
         def step(batch: pa.RecordBatch, index=index) -> dict:
             rows, out = [], []
             for k, text in enumerate(texts(batch.column(1))):
-                for item, (score, overlap, start) in index.value.leaks(text, threshold, least_overlap).items():
+                for item, (score, overlap, start) in index.value.leaks(text).items():
                     rows.append(k)
                     out.append((index.value.ids[item], score, overlap, start))
             columns = list(zip(*out)) or [()] * 4

@@ -149,6 +149,30 @@ def test_leaks_are_found_and_search_is_exact(spark):
         assert {i for i, _ in index.search(query, 0.4)} == {i for i, s in scores.items() if s >= 0.4}
 
 
+def test_a_changed_word_costs_one_word():
+    question = "which river runs past the old mill near our northern village"
+    answer = "it is the quiet silver brook below"
+    index = decontamination.ItemIndex([(1, question, answer), (2, "which is the old village", "our mill")])
+    found = lambda text: {index.ids[k] for k in index.leaks(text)}
+    changed = question.replace("mill", "barn"), answer.replace("silver", "golden")
+    assert found(f"so {changed[0]} then {changed[1]} end") == {1}
+    assert found(f"so {question.replace('mill', 'tall mill')} then {answer} end") == {1}
+    assert not found(f"so {changed[0].replace('river runs', 'road goes')} then {answer} end")
+    # Against the whole table of distances.
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        part, passage = rng.integers(0, 4, rng.integers(1, 9)).tolist(), rng.integers(0, 5, 15).tolist()
+        column = list(range(len(part) + 1))
+        least = column[-1]
+        for word in passage:
+            following = [0]
+            for k, own in enumerate(part):
+                following.append(min(column[k] + (own != word), column[k + 1] + 1, following[k] + 1))
+            column, least = following, min(least, following[-1])
+        places = {t: sum(1 << k for k, u in enumerate(part) if u == t) for t in part}
+        assert decontamination._edits(places, len(part), passage) == least
+
+
 def test_boilerplate_lines_go_but_no_document_is_emptied(spark):
     rows = [(i, f"own line {i}\n  Accept all cookies \nlast {i}", f"s{i % 12}", "") for i in range(24)]
     rows += [(100, "Accept all cookies", "s1", ""), (101, None, None, ""), (102, "Rare\nRare", "s1", ""), (None, "Accept all cookies\nx", "s2", "")]
