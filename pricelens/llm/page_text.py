@@ -38,7 +38,7 @@ MOST_DEPTH = 200
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "hidden", "start", "children", "has_cells")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag = tag
@@ -46,6 +46,7 @@ class Element:
         start = attributes.get("start") or ""
         self.start = int(start) if re.fullmatch(r"-?\d{1,9}", start, re.A) else 1
         self.children: list[Element | str] = []
+        self.has_cells = False  # of the table around it
 
 
 class TreeBuilder(HTMLParser):
@@ -78,6 +79,11 @@ class TreeBuilder(HTMLParser):
                 self.open.pop()
         if tag in ("td", "th") and self.open[-1].tag in ("table", "tbody", "thead", "tfoot"):
             self.handle_starttag("tr", [])
+        if tag in ("tr", "td", "th"):
+            for around in reversed(self.open):
+                if around.tag == "table" or around.has_cells:
+                    break
+                around.has_cells = True
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < MOST_DEPTH:
@@ -135,23 +141,37 @@ def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
-def _rows(table: Element) -> list[list[Element]]:
-    found = []
-    for part in table.children:
-        if isinstance(part, Element) and not part.hidden:
-            if part.tag == "tr":
-                found.append([c for c in part.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden])
-            elif part.tag in ("thead", "tbody", "tfoot"):
-                found += _rows(part)
-    return found
+def _sort_out(part: Element, row: list[Element] | None, rows: list[list[Element]], others: list[Element | str]) -> None:
+    """Add a table's cells to their rows, also those inside a form or the like, and all else to ``others``."""
+    for child in part.children:
+        if isinstance(child, str):
+            others.append(child)
+        elif child.hidden:
+            continue
+        elif child.tag in ("td", "th"):
+            if row is None:
+                row = []
+                rows.append(row)
+            row.append(child)
+            others.append(" ")
+        elif child.tag == "tr":
+            rows.append([])
+            _sort_out(child, rows[-1], rows, others)
+            others.append(" ")
+        elif child.tag in ("thead", "tbody", "tfoot") or child.has_cells and child.tag != "table":
+            _sort_out(child, row, rows, others)
+        else:
+            others.append(child)
 
 
 def _render_table(table: Element, out: Lines) -> None:
-    for part in table.children:  # captions, and text that stands outside any cell
-        if isinstance(part, str) or part.tag not in ("tr", "thead", "tbody", "tfoot"):
-            _render(part, out, False)
+    rows: list[list[Element]] = []
+    others: list[Element | str] = []
+    _sort_out(table, None, rows, others)
+    for part in others:  # captions, and text that stands outside any cell
+        _render(part, out, False)
     out.end_line()
-    cells = [[render(cell).split("\n") for cell in row] for row in _rows(table)]
+    cells = [[render(cell).split("\n") for cell in row] for row in rows]
     widths: list[int] = []
     for row in cells:
         widths += [0] * (len(row) - len(widths))

@@ -209,6 +209,15 @@ def test_page_layout():
     assert page_text.visible_text("<div>" * 5000 + "deep") == "deep" and page_text.visible_text("") == ""
 
 
+def test_table_text_outside_the_usual_places():
+    text = page_text.visible_text
+    assert text("<table><tr><form><td>a</td><td>b</td></form></tr></table>") == "a  b"
+    assert text("<table><tbody><form><tr><td>a<td>b</tr><tr><td>c<td>d</tr></form></tbody></table>") == "a  b\nc  d"
+    assert text("<table><form><td>a<td>b</form></table>") == "a  b"
+    assert text("<table><tr>loose<td>a</td>text</tr><tbody>more<tr><p>and</p><td>b</table>") == "loose text more\n\nand\n\na\nb"
+    assert text("<table><tr><td><table><tr><td>in</table><td>out</table>") == "in  out"
+
+
 def test_empty_table(spark, scratch):
     empty = documents(spark).limit(0)
     assert near_dedup.near_duplicates(empty).count() == 0
