@@ -17,9 +17,13 @@ from pricelens.session import new_run_dir
 _STANDARD_ERROR = 1.04
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+
+
 def _line_key(line: Column) -> Column:
     """128 bits that stand for a line; outer white space doesn't count."""
-    text = F.regexp_replace(line, r"^\s+|\s+$", "")
+    text = _bare(line)
     return F.when(text != "", F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
 
 
@@ -45,11 +49,13 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 10, id_col: str = "do
                        site_col: str = "source") -> DataFrame:
     """Drop lines that occur on ``least_sites`` sites or more.
 
-    A document that has nothing but boilerplate keeps its text, so that no
-    document is emptied.  Returns ``docs`` with the text column cleaned and
-    ``lines_removed`` added (replacing a column of that name).  A null text stays
-    null, a null site counts as none, rows with a null id stay as they are, and of
-    rows with equal ids each loses the lines that are boilerplate.
+    A document that has nothing but boilerplate keeps its text and is marked in
+    ``only_boilerplate``: it can be a copied article, of which emptying every copy
+    would leave none.  Returns ``docs`` with the text column cleaned, and
+    ``lines_removed`` and ``only_boilerplate`` added (replacing columns of these
+    names).  A null text stays null, a null site counts as none, rows with a null id
+    stay as they are, and of rows with equal ids each loses the lines that are
+    boilerplate.
     """
     split = F.split(F.col(text_col), "\n")
     lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
@@ -59,12 +65,15 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 10, id_col: str = "do
     per_doc = lines.join(found, "key", "left_semi").where("id is not null").groupBy("id").agg(
         F.collect_set("key").alias("_boilerplate"))
     kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains("_boilerplate", _line_key(line)), F.lit(False)))
-    cleaned = docs.drop("lines_removed").join(
+    cleaned = docs.drop("lines_removed", "only_boilerplate").join(
         per_doc.withColumnRenamed("id", "_boilerplate_id"), F.col(id_col) == F.col("_boilerplate_id"), "left")
     cleaned = cleaned.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
-    changed = F.exists("_kept", lambda line: F.trim(line) != "")
+    changed = F.exists("_kept", lambda line: _bare(line) != "")
     return cleaned.withColumn(
         "lines_removed", F.when(changed, F.size(split) - F.size("_kept")).otherwise(0)
+    ).withColumn(
+        "only_boilerplate", F.coalesce(~changed, F.lit(False))
     ).withColumn(
         text_col, F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(text_col))
-    ).select(*[F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"], "lines_removed")
+    ).select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lines_removed", "only_boilerplate")],
+             "lines_removed", "only_boilerplate")

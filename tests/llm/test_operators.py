@@ -181,6 +181,13 @@ def test_boilerplate_lines_go_but_no_document_is_emptied(spark):
     assert got[101] == (None, 0) and got[102] == ("Rare\nRare", 0) and len(got) == len(rows)
 
 
+def test_documents_of_only_boilerplate_are_marked(spark):
+    rows = [(i, f"own line {i}\nAccept all cookies", f"s{i}", "") for i in range(12)]
+    rows += [(100, "\tAccept all cookies\r\n\n", "s1", ""), (101, None, "s1", ""), (102, "", "s1", ""), (None, "Accept all cookies", "s1", "")]
+    got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).where("only_boilerplate").collect()
+    assert [(r["doc_id"], r["text"], r["lines_removed"]) for r in got] == [(100, "\tAccept all cookies\r\n\n", 0)]
+
+
 def test_long_shared_lines_go(spark):
     passage = " ".join(f"word{k}" for k in range(60))
     rows = [(i, f"own line {i}\n{passage}", f"s{i}", "") for i in range(12)]
