@@ -39,6 +39,7 @@ def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
     """Best k of the candidates for each query: query ids, candidate ids and scores."""
     order = np.argsort(ids, kind="stable")  # so that ties fall to the smaller id
     ids, vectors = ids[order], vectors[order]
+    distinct, first = np.unique(ids, return_index=True)
     postings = []
     for column in vectors.T:
         rows = np.flatnonzero(column)
@@ -50,7 +51,9 @@ def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
         for term in np.flatnonzero(query):
             rows, weights = postings[term]
             scores[rows] += query[term] * weights
-        others = np.flatnonzero(ids != query_id)
+        if len(distinct) < len(ids):
+            scores = np.maximum.reduceat(scores, first)
+        others = np.flatnonzero(distinct != query_id)
         scores = scores[others]
         if len(scores) > k:
             least = np.partition(scores, -k)[-k]
@@ -58,7 +61,7 @@ def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
             best = np.concatenate([above, np.flatnonzero(scores == least)[:k - len(above)]])
         else:
             best = np.arange(len(scores))
-        found.append((np.full(len(best), query_id), ids[others[best]], scores[best]))
+        found.append((np.full(len(best), query_id), distinct[others[best]], scores[best]))
     if not found:
         return (np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(c) for c in zip(*found))
@@ -71,7 +74,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, id_col: str = "
     Returns ``query_id``, ``rank`` (from 1), the id column and ``score``; ties go to
     the smaller id, and a query with fewer candidates has fewer rows.  Vectors are
     arrays of whole numbers; shorter ones count as ending in zeros, so vectors of
-    zeros score 0.  Rows with a null vector or id take no part.  Scores must fit 64-bit integers.
+    zeros score 0.  Rows with a null vector or id take no part.  Rows with equal ids, on
+    either side, count as one with the best score that any of their vectors reaches.
+    Scores must fit 64-bit integers.
     """
     def rows(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector")).where(
@@ -95,7 +100,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, id_col: str = "
 
     pairs = dealt(queries, "q", down, "c", across).groupBy("q", "c").cogroup(
         dealt(candidates, "c", across, "q", down).groupBy("q", "c"))
-    best = pairs.applyInArrow(search, "query_id bigint, id bigint, score bigint")
+    best = pairs.applyInArrow(search, "query_id bigint, id bigint, score bigint").groupBy(
+        "query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

@@ -134,6 +134,13 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_repeated_vector_rows_count_as_one(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (0, [0, 1])] + [(i, [i, 0]) for i in range(1, 8)] + [(7, [0, 7]), (7, [7, 0]), (8, [0, 9])]
+    df = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    got = vector_search.top_k(df.where("vec_id = 0"), df, k=4, candidate_block=4).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(8, 9), (7, 7), (6, 6), (5, 5)]
+
+
 def test_leaks_are_found_and_search_is_exact(spark):
     items = [(1, "seven old sailors sing of storms and home by the sea", "at night"), (2, "which bird can not fly far", "the hen"), (3, None, "")]
     df = spark.createDataFrame(items, "item_id bigint, question string, answer string")
