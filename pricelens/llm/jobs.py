@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (
-    decontamination, line_dedup, near_dedup, page_text, passage_dedup, piece_encoding, token_files, toxicity,
-    vector_search, warc, word_tokens,
+    decontamination, exact_dedup, line_dedup, near_dedup, page_text, passage_dedup, periodic_runs, piece_encoding,
+    token_alignment, token_files, toxicity, vector_search, warc, word_tokens,
 )
 from pricelens.session import new_run_dir
 from pricelens.sources.tables import read_table
@@ -91,3 +91,41 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passage_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that are equal but for white space."""
+    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary line up on every document."""
+    a_file, b_file = token_alignment.tokenizer_paths(tokenizer_folder)
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), a_file, b_file)
+    ids = lambda side, k: F.array_join(F.slice(
+        f"{side}_ids", F.when(k == 0, 1).otherwise(F.get(f"{side}_ends", k - 1) + 1),
+        F.get(f"{side}_ends", k) - F.when(k == 0, 0).otherwise(F.get(f"{side}_ends", k - 1))), ",")
+    groups = F.array_join(F.transform("a_ends", lambda _, k: F.concat(ids("a", k), F.lit("|"), ids("b", k))), ";")
+    digests = aligned.select(
+        "doc_id", F.size("a_ids").cast("bigint").alias("n_a"), F.size("b_ids").cast("bigint").alias("n_b"),
+        F.size("a_ends").cast("bigint").alias("n_groups"),
+        F.aggregate("links", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_links"),
+        F.when(F.size("a_ends") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+        "pairs", "links")
+    return token_alignment.add_pair_counts(digests, token_alignment.vocabulary_size(b_file)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of runs, the run with the most periods, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    longer = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    top = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"),
+                      lambda best, run: F.when(longer(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(
+        run["start"].cast("string"), F.lit(","), run["length"].cast("string"), F.lit(","), run["period"].cast("string"), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
