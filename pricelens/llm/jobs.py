@@ -102,15 +102,10 @@ def token_links(spark: SparkSession, folder: str, tokenizer_folder: str | None =
     """How a byte-level and a SentencePiece vocabulary line up on every document."""
     a_file, b_file = token_alignment.tokenizer_paths(tokenizer_folder)
     aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), a_file, b_file)
-    ids = lambda side, k: F.array_join(F.slice(
-        f"{side}_ids", F.when(k == 0, 1).otherwise(F.get(f"{side}_ends", k - 1) + 1),
-        F.get(f"{side}_ends", k) - F.when(k == 0, 0).otherwise(F.get(f"{side}_ends", k - 1))), ",")
-    groups = F.array_join(F.transform("a_ends", lambda _, k: F.concat(ids("a", k), F.lit("|"), ids("b", k))), ";")
     digests = aligned.select(
-        "doc_id", F.size("a_ids").cast("bigint").alias("n_a"), F.size("b_ids").cast("bigint").alias("n_b"),
-        F.size("a_ends").cast("bigint").alias("n_groups"),
+        "doc_id", "n_a", "n_b", "n_groups",
         F.aggregate("links", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_links"),
-        F.when(F.size("a_ends") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+        F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256"),
         "pairs", "links")
     return token_alignment.add_pair_counts(digests, token_alignment.vocabulary_size(b_file)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +32,8 @@ from pricelens.session import new_run_dir
 SPACE = "▁"
 _PLAIN = "!-~À-ɏ"
 STRETCH = re.compile(f" ?(?:[^ ]+|(?<![{_PLAIN}]) | (?![{_PLAIN}]))+")
-_SLICE = 1 << 22
+INNER = re.compile(f"[{_PLAIN}]{{2}}").fullmatch
+_SLICE = 1 << 20
 
 
 def tokenizer_paths(folder: str | None = None) -> tuple[str, str]:
@@ -61,7 +61,7 @@ def byte_characters() -> dict[str, int]:
 class TokenPair:
     """Both tokenizers' ids of texts, and the bytes of every id."""
 
-    def __init__(self, tokenizer: str, model: bytes, keep_stretches: int = 300_000):
+    def __init__(self, tokenizer: str, model: bytes, keep_stretches: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -75,32 +75,59 @@ class TokenPair:
             self.a_bytes[i] = bytes(byte.get(c, 0x3F) for c in token)
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
         self.a_size, self.b_size = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
+        self.writer = GroupWriter(max(len(self.a_bytes), len(self.b_bytes)))
         self.keep_stretches = keep_stretches
         self.known: dict[str, tuple[bytes, bytes, bool]] = {}
+        self.whole = True  # whether no known stretch loses bytes
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
 
     def _learn(self, stretches: list[str]) -> None:
-        a = self.a.encode_batch_fast(stretches, add_special_tokens=False)
-        b = self.b.encode([s[1:] for s in stretches], num_threads=1)
-        for s, x, y in zip(stretches, a, b):
-            x, data = x.ids, s.encode()
-            whole = b"".join(map(self.a_bytes.__getitem__, x)) == data == b"".join(map(self.b_bytes.__getitem__, y))
-            self.known[s] = array("i", x).tobytes(), array("i", y).tobytes(), whole
+        """Tokenize new stretches, many joined in one text where a space keeps them apart."""
+        joint, alone = [], []
+        for s in stretches:
+            (joint if INNER(s[1:2] + s[-1]) else alone).append(s)
+        self._tokenize([joint[i:i + 256] for i in range(0, len(joint), 256)] + [[s] for s in alone])
+
+    def _tokenize(self, groups: list[list[str]]) -> None:
+        joined = list(map("".join, groups))
+        a = self.a.encode_batch_fast(joined, add_special_tokens=False)
+        b = self.b.encode([s[1:] for s in joined], num_threads=1)
+        again = []
+        for group, text, x, y in zip(groups, joined, a, b):
+            x, y, data = np.array(x.ids, np.int32), np.array(y, np.int32), text.encode()
+            x_end, y_end = np.cumsum(self.a_size[x]), np.cumsum(self.b_size[y])
+            ends = np.cumsum([len(s.encode()) for s in group])
+            whole = (b"".join(map(self.a_bytes.__getitem__, x.tolist())) == data
+                     == b"".join(map(self.b_bytes.__getitem__, y.tolist())))
+            if len(group) == 1:
+                self.known[text] = x.tobytes(), y.tobytes(), whole
+                self.whole &= whole
+            elif whole and np.isin(ends, x_end).all() and np.isin(ends, y_end).all():
+                x_at, y_at = ([0, *((np.searchsorted(e, ends) + 1) * 4).tolist()] for e in (x_end, y_end))
+                x, y = x.tobytes(), y.tobytes()
+                for s, i, j, k, l in zip(group, x_at, x_at[1:], y_at, y_at[1:]):
+                    self.known[s] = x[i:j], y[k:l], True
+            else:
+                again += [[s] for s in group]
+        if again:
+            self._tokenize(again)
 
     def encode(self, batch: list[str]) -> tuple[list[bytes], list[bytes]]:
         """A's and B's 32-bit ids of a space and each text; none where a tokenizer loses bytes, or the text is empty."""
         if len(self.known) > self.keep_stretches:
             self.known.clear()
+            self.whole = True
         found = look_up([STRETCH.findall(" " + t) if t else [] for t in batch], self.known, self._learn)
-        found = [x if all(whole for _, _, whole in x) else [] for x in found]
+        if not self.whole:
+            found = [x if all(whole for _, _, whole in x) else [] for x in found]
         return [b"".join([a for a, _, _ in x]) for x in found], [b"".join([b for _, b, _ in x]) for x in found]
 
 
 def _starts(a_end: np.ndarray, b_end: np.ndarray, a_first: np.ndarray, b_first: np.ndarray,
-            every: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+            every: int = 256) -> tuple[np.ndarray, np.ndarray]:
     """First tokens of all texts, and of later parts of long ones, begun at common ends."""
     a = np.arange(every, len(a_end), every)
     b = np.searchsorted(b_end, a_end[a - 1])
@@ -151,6 +178,36 @@ def group_links(a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np
     return np.concatenate(pairs), np.concatenate(groups), np.concatenate(counts)
 
 
+class GroupWriter:
+    """Writes groups as text: ``a1,a2|b1;a3|b2,b3``, the ids of A and B in order."""
+
+    def __init__(self, ids: int):
+        self.digits = np.char.zfill(np.arange(ids).astype("S"), len(str(ids - 1))).view(np.uint8).reshape(ids, -1)
+        self.zeros = self.digits.shape[1] - np.char.str_len(np.arange(ids).astype("S"))
+
+    def write(self, a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray,
+              group_of: np.ndarray) -> pa.Array:
+        """One text per row; ``group_of`` holds the bounds of the rows' groups."""
+        # Where A's and B's tokens stand once each group has A's first.
+        a_at = np.arange(len(a)) + np.repeat(b_groups[:-1], np.diff(a_groups))
+        b_at = np.arange(len(b)) + np.repeat(a_groups[1:], np.diff(b_groups))
+        ids = np.empty(len(a) + len(b), np.int64)
+        ids[a_at], ids[b_at] = a, b
+        width = self.digits.shape[1]
+        text = np.empty((len(ids), width + 1), np.uint8)
+        text[:, :width] = self.digits[ids]
+        text[:, width] = ord(",")
+        ends = a_groups + b_groups  # tokens of both up to each group
+        text[a_at[a_groups[1:] - 1], width] = ord("|")
+        text[ends[1:] - 1, width] = ord(";")
+        taken = np.arange(width + 1) >= self.zeros[ids][:, None]
+        last = ends[group_of[1:][np.diff(group_of) > 0]] - 1
+        taken[last, width] = False  # nothing follows a row's last group
+        size = np.concatenate([[0], np.cumsum(taken.sum(axis=1))])
+        return pa.Array.from_buffers(pa.string(), len(group_of) - 1, [
+            None, pa.py_buffer(size[ends[group_of]].astype(np.int32)), pa.py_buffer(text[taken])])
+
+
 def _list(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
@@ -159,10 +216,10 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
                  text_col: str = "text") -> DataFrame:
     """Tokenize every text with both tokenizers and link their tokens.
 
-    Returns one row per input row: the id column, ``a_ids`` and ``b_ids``, ``a_ends`` and
-    ``b_ends`` (for each group, the number of tokens up to its end), ``pairs`` (the distinct
-    linked id pairs as A's id times B's vocabulary size plus B's id) and ``links`` (how often
-    each is linked).  Null and empty texts, and texts of which a tokenizer doesn't keep every
+    Returns one row per input row: the id column, ``n_a``, ``n_b`` and ``n_groups``,
+    ``groups`` (the ids of every group as text, ``a1,a2|b1;a3|b2,b3``), ``pairs`` (the
+    distinct linked id pairs as A's id times B's vocabulary size plus B's id) and ``links``
+    (how often each is linked).  Null and empty texts, and texts of which a tokenizer doesn't keep every
     byte, have no tokens.  Rows with equal or null ids are treated like any other; other
     columns are ignored.
     """
@@ -182,21 +239,20 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
             group_of = np.searchsorted(a_groups, a_of)
             pair, group, count = group_links(a, b, a_groups, b_groups, n_b)
             row = np.repeat(np.arange(part.num_rows), np.diff(group_of))[group]
-            order = np.lexsort((pair, row)) if len(pair) else np.zeros(0, np.int64)
+            order = np.argsort(row << 40 | pair)
             row, pair, count = row[order], pair[order], count[order]
-            first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (pair[1:] != pair[:-1])])[:len(pair)])
-            of_row = np.repeat(np.arange(part.num_rows), np.diff(group_of))
+            new = np.ones(len(pair), bool)
+            new[1:] = (row[1:] != row[:-1]) | (pair[1:] != pair[:-1])
+            first = np.flatnonzero(new)
+            bounds = np.searchsorted(row[first], np.arange(part.num_rows + 1))
             yield pa.RecordBatch.from_pydict({
-                id_col: part.column(0), "a_ids": _list(a.astype(np.int32), a_of), "b_ids": _list(b.astype(np.int32), b_of),
-                "a_ends": _list((a_groups[1:] - a_of[of_row]).astype(np.int32), group_of),
-                "b_ends": _list((b_groups[1:] - b_of[of_row]).astype(np.int32), group_of),
-                "pairs": _list(pair[first], np.searchsorted(row[first], np.arange(part.num_rows + 1))),
-                "links": _list(np.add.reduceat(count, first) if len(first) else count,
-                               np.searchsorted(row[first], np.arange(part.num_rows + 1)))})
+                id_col: part.column(0), "n_a": np.diff(a_of), "n_b": np.diff(b_of), "n_groups": np.diff(group_of),
+                "groups": coder.writer.write(a, b, a_groups, b_groups, group_of), "pairs": _list(pair[first], bounds),
+                "links": _list(np.add.reduceat(count, first) if len(first) else count, bounds)})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        run, f"`{id_col}` {id_type}, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>, "
+        run, f"`{id_col}` {id_type}, n_a bigint, n_b bigint, n_groups bigint, groups string, "
              "pairs array<bigint>, links array<bigint>")
 
 
