@@ -28,13 +28,17 @@ def chunks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0))
 
 
-def _clashes(texts: DataFrame, identify: Callable[[Column], Column]) -> DataFrame:
-    """Identifiers that stand for several chunks: ``identifier``, ``digest`` and a ``number`` per chunk."""
-    known = texts.select(F.explode(chunks(F.col("body"))).alias("chunk")).select(
-        identify(F.col("chunk")).alias("identifier"), F.sha2("chunk", 256).alias("digest")).distinct()
+def _clashes(places: DataFrame, few: int = 100_000) -> DataFrame:
+    """Identifiers that stand for several chunks: ``identifier``, ``proof`` and a ``number`` per chunk.
+
+    They meet by chance only.  Up to ``few`` rows are sent to every executor, more are shuffled.
+    """
+    known = places.select("identifier", "proof").distinct()
     several = known.groupBy("identifier").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("identifier")
-    by_identifier = Window.partitionBy("identifier").orderBy("digest")  # chance meetings only, so a few rows each
-    return known.join(several, "identifier", "left_semi").withColumn("number", F.row_number().over(by_identifier))
+    by_identifier = Window.partitionBy("identifier").orderBy("proof")
+    found = stage(known.join(several, "identifier", "left_semi").withColumn("number", F.row_number().over(by_identifier)),
+                  new_run_dir(places.sparkSession, "clashes"))
+    return F.broadcast(found) if found.limit(few + 1).count() <= few else found
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -47,27 +51,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty texts are equal to each other.  Rows with one id and text stay or go together; a
     row with a null id stays only in a group without other ids.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).select(
         "id", F.length("text").alias("size"), F.regexp_replace("text", WHITE_SPACE, "").alias("body"))
-    recipes = stage(texts.select("id", "size", F.sha2("body", 256).alias("digest"),
-                                 F.transform(chunks(F.col("body")), lambda chunk: identify(chunk)).alias("recipe")),
-                    new_run_dir(spark, "recipes"))
-    clashes = stage(_clashes(texts, identify), new_run_dir(spark, "clashes"))
-
-    # Texts with such a chunk are read again, each text once, for their chunks' numbers.
-    affected = recipes.select("digest", F.explode("recipe").alias("identifier")).join(
-        clashes.select("identifier").distinct(), "identifier", "left_semi").select("digest").distinct()
-    numbers = texts.select(F.sha2("body", 256).alias("text_digest"), "body").join(
-        affected.withColumnRenamed("digest", "text_digest"), "text_digest", "left_semi").select(
-        "text_digest", F.posexplode(chunks(F.col("body"))).alias("place", "chunk")).select(
-        "text_digest", "place", identify(F.col("chunk")).alias("identifier"), F.sha2("chunk", 256).alias("digest"))
-    numbers = numbers.distinct().join(clashes, ["identifier", "digest"]).groupBy("text_digest").agg(
-        F.array_sort(F.collect_list(F.struct("place", "number"))).alias("numbers"))
+    # The only pass over the texts.  A chunk's SHA-256 is the proof that its identifier is its own.
+    recipes = stage(texts.select("id", "size", F.sha2("body", 256).alias("digest"), F.transform(
+        chunks(F.col("body")), lambda chunk: F.struct(
+            identify(chunk).alias("identifier"), F.unhex(F.sha2(chunk, 256)).alias("proof"))).alias("chunks")),
+        new_run_dir(docs.sparkSession, "recipes"))
 
-    verified = recipes.join(numbers.withColumnRenamed("text_digest", "digest"), "digest", "left").select(
-        "id", "size", "digest", F.struct("recipe", F.coalesce("numbers", F.array().cast(
-            "array<struct<place:int,number:int>>")).alias("numbers")).alias("recipe"))
+    places = recipes.select("digest", F.posexplode("chunks").alias("place", "chunk")).select("digest", "place", "chunk.*")
+    numbers = places.join(_clashes(places), ["identifier", "proof"]).select("digest", "place", "number").distinct().groupBy(
+        "digest").agg(F.array_sort(F.collect_list(F.struct("place", "number"))).alias("numbers"))
+    verified = recipes.join(numbers, "digest", "left").select("id", "size", "digest", F.struct(
+        F.col("chunks.identifier").alias("identifiers"),
+        F.coalesce("numbers", F.array().cast("array<struct<place:int,number:int>>")).alias("numbers")).alias("recipe"))
     groups = verified.groupBy("recipe").agg(
         F.min(F.struct((-F.col("size")).alias("size"), F.isnull("id").alias("unnamed"), "id")).alias("first"),
         F.count(F.lit(1)).alias("group_size"))
