@@ -15,6 +15,7 @@ so stretches between such spaces are tokenized once per worker and kept.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -22,17 +23,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.columns import look_up, texts, utf8
+from pricelens.llm.columns import texts, utf8
 from pricelens.plans.stores import stage
 from pricelens.session import new_run_dir
 
 SPACE = "▁"
 _PLAIN = "!-~À-ɏ"
 STRETCH = re.compile(f" ?(?:[^ ]+|(?<![{_PLAIN}]) | (?![{_PLAIN}]))+")
-INNER = re.compile(f"[{_PLAIN}]{{2}}").fullmatch
+WORD = re.compile(f" [{_PLAIN}]+").fullmatch
+# How a byte-level vocabulary is told to split texts, and the split that this stands for.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SLICE = 1 << 20
 
 
@@ -61,7 +66,7 @@ def byte_characters() -> dict[str, int]:
 class TokenPair:
     """Both tokenizers' ids of texts, and the bytes of every id."""
 
-    def __init__(self, tokenizer: str, model: bytes, keep_stretches: int = 150_000):
+    def __init__(self, tokenizer: str, model: bytes, keep_stretches: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -75,55 +80,69 @@ class TokenPair:
             self.a_bytes[i] = bytes(byte.get(c, 0x3F) for c in token)
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
         self.a_size, self.b_size = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
+        self.plain = self._plain_encoder(json.loads(tokenizer), byte)
         self.writer = GroupWriter(max(len(self.a_bytes), len(self.b_bytes)))
         self.keep_stretches = keep_stretches
-        self.known: dict[str, tuple[bytes, bytes, bool]] = {}
-        self.whole = True  # whether no known stretch loses bytes
+        self.forget()
+
+    def forget(self) -> None:
+        self.a_known: dict[str, bytes] = {}
+        self.b_known: dict[str, bytes] = {}
+        self.lossy: set[str] = set()
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
 
+    def _plain_encoder(self, tokenizer: dict, byte: dict[str, int]):
+        """A's ids of ordinary words, several times faster than from its own library.
+
+        That takes a vocabulary whose ids follow the order of its merges.
+        """
+        ids = tokenizer["model"]["vocab"]
+        merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in tokenizer["model"]["merges"]]
+        if merged != sorted(merged) or tokenizer["pre_tokenizer"] != BYTE_LEVEL:
+            return lambda joined: [e.ids for e in self.a.encode_batch_fast(joined, add_special_tokens=False)]
+        ranks = {bytes(byte[c] for c in t): i for t, i in ids.items()}
+        fast = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        return lambda joined: list(map(fast.encode_ordinary, joined))
+
     def _learn(self, stretches: list[str]) -> None:
-        """Tokenize new stretches, many joined in one text where a space keeps them apart."""
-        joint, alone = [], []
-        for s in stretches:
-            (joint if INNER(s[1:2] + s[-1]) else alone).append(s)
-        self._tokenize([joint[i:i + 256] for i in range(0, len(joint), 256)] + [[s] for s in alone])
-
-    def _tokenize(self, groups: list[list[str]]) -> None:
-        joined = list(map("".join, groups))
-        a = self.a.encode_batch_fast(joined, add_special_tokens=False)
-        b = self.b.encode([s[1:] for s in joined], num_threads=1)
-        again = []
-        for group, text, x, y in zip(groups, joined, a, b):
-            x, y, data = np.array(x.ids, np.int32), np.array(y, np.int32), text.encode()
-            x_end, y_end = np.cumsum(self.a_size[x]), np.cumsum(self.b_size[y])
+        """Tokenize new stretches, ordinary words many at a time: the space keeps them apart."""
+        words = [s for s in stretches if WORD(s)]
+        joint = [words[i:i + 256] for i in range(0, len(words), 256)]
+        joined = list(map("".join, joint))
+        alone = list(set(stretches).difference(words))
+        for group, text, x, y in zip(joint, joined, self.plain(joined), self.b.encode([s[1:] for s in joined], num_threads=1)):
             ends = np.cumsum([len(s.encode()) for s in group])
-            whole = (b"".join(map(self.a_bytes.__getitem__, x.tolist())) == data
-                     == b"".join(map(self.b_bytes.__getitem__, y.tolist())))
-            if len(group) == 1:
-                self.known[text] = x.tobytes(), y.tobytes(), whole
-                self.whole &= whole
-            elif whole and np.isin(ends, x_end).all() and np.isin(ends, y_end).all():
-                x_at, y_at = ([0, *((np.searchsorted(e, ends) + 1) * 4).tolist()] for e in (x_end, y_end))
-                x, y = x.tobytes(), y.tobytes()
-                for s, i, j, k, l in zip(group, x_at, x_at[1:], y_at, y_at[1:]):
-                    self.known[s] = x[i:j], y[k:l], True
-            else:
-                again += [[s] for s in group]
-        if again:
-            self._tokenize(again)
+            cuts = []
+            for ids, size, table in ((x, self.a_size, self.a_bytes), (y, self.b_size, self.b_bytes)):
+                end = np.cumsum(size[ids])
+                at = np.searchsorted(end, ends)
+                if b"".join(map(table.__getitem__, ids)) == text.encode() and (end[at] == ends).all():
+                    cuts.append([0, *((at + 1) * 4).tolist()])
+            if len(cuts) < 2:
+                alone += group
+                continue
+            for known, ids, at in zip((self.a_known, self.b_known), (x, y), cuts):
+                ids = np.array(ids, np.int32).tobytes()
+                known.update(zip(group, [ids[i:j] for i, j in zip(at, at[1:])]))
+        a = self.a.encode_batch_fast(alone, add_special_tokens=False)
+        for s, x, y in zip(alone, a, self.b.encode([s[1:] for s in alone], num_threads=1)):
+            self.a_known[s], self.b_known[s] = (np.array(ids, np.int32).tobytes() for ids in (x.ids, y))
+            if not (b"".join(map(self.a_bytes.__getitem__, x.ids)) == s.encode() == b"".join(map(self.b_bytes.__getitem__, y))):
+                self.lossy.add(s)
 
     def encode(self, batch: list[str]) -> tuple[list[bytes], list[bytes]]:
         """A's and B's 32-bit ids of a space and each text; none where a tokenizer loses bytes, or the text is empty."""
-        if len(self.known) > self.keep_stretches:
-            self.known.clear()
-            self.whole = True
-        found = look_up([STRETCH.findall(" " + t) if t else [] for t in batch], self.known, self._learn)
-        if not self.whole:
-            found = [x if all(whole for _, _, whole in x) else [] for x in found]
-        return [b"".join([a for a, _, _ in x]) for x in found], [b"".join([b for _, b, _ in x]) for x in found]
+        if len(self.a_known) > self.keep_stretches:
+            self.forget()
+        split = [STRETCH.findall(" " + t) if t else [] for t in batch]
+        if new := {s for stretches in split for s in stretches if s not in self.a_known}:
+            self._learn(list(new))
+        if self.lossy:
+            split = [stretches if self.lossy.isdisjoint(stretches) else [] for stretches in split]
+        return tuple([b"".join(map(known.__getitem__, s)) for s in split] for known in (self.a_known, self.b_known))
 
 
 def _starts(a_end: np.ndarray, b_end: np.ndarray, a_first: np.ndarray, b_first: np.ndarray,
@@ -203,7 +222,9 @@ class GroupWriter:
         taken = np.arange(width + 1) >= self.zeros[ids][:, None]
         last = ends[group_of[1:][np.diff(group_of) > 0]] - 1
         taken[last, width] = False  # nothing follows a row's last group
-        size = np.concatenate([[0], np.cumsum(taken.sum(axis=1))])
+        size = width + 1 - self.zeros[ids]
+        size[last] -= 1
+        size = np.concatenate([[0], np.cumsum(size)])
         return pa.Array.from_buffers(pa.string(), len(group_of) - 1, [
             None, pa.py_buffer(size[ends[group_of]].astype(np.int32)), pa.py_buffer(text[taken])])
 
