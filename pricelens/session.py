@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
     "spark.sql.session.timeZone": "UTC",
+    # A key that an element repeats doesn't make it invalid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Rows with long texts or lists reach Python in batches of bounded size.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",

@@ -29,6 +29,7 @@ from pricelens.functions.json_values import (
     is_json_number_or_text,
     is_json_object,
     is_json_text,
+    json_double,
     json_text,
 )
 
@@ -139,9 +140,10 @@ def parse_items(elements: DataFrame) -> DataFrame:
     parsed_ok = item.isNotNull() & item[schemas.CORRUPT].isNull() & is_json_object(F.col("element"))
     types_ok = item_types_ok(item)
     # A parsed number forgets how it was written (450.0, 4.5e2), so it is read from the text.
-    code = F.when(
-        ~is_json_text(item["billing_code"]),
-        F.regexp_extract(normalize_keys(F.col("element")), r'"billing_code"\s*:\s*([-+.0-9eE]+)', 1))
+    # Nested objects can have codes too; the item's own has the parsed value.
+    written = F.regexp_extract_all(normalize_keys(F.col("element")), F.lit(r'"billing_code"\s*:\s*([-+.0-9eE]+)'), 1)
+    own = F.filter(written, lambda n: n.try_cast("double") == json_double(item["billing_code"]))
+    code = F.when(~is_json_text(item["billing_code"]), F.element_at(own, -1))
     return parsed.withColumn("valid", parsed_ok & types_ok).withColumn(
         "reason", _reason(F.col("element"), parsed_ok, types_ok)
     ).withColumn("numeric_code", code)
