@@ -9,11 +9,14 @@ table cuts the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions.text import output_key
 from pricelens.plans import manifest
-from pricelens.sinks import exports
+from pricelens.session import new_run_dir
+from pricelens.sinks import exports, objects
+from pricelens.sources.files import open_folder
 
 RATES_STORE_SCHEMA = (
     "source_file string, provider_reference bigint, negotiated_rate double, "
@@ -64,36 +67,40 @@ def replace_codes(spark: SparkSession, rates: DataFrame, store_dir: str) -> Data
     )
 
 
+def code_of_part(path: Column) -> Column:
+    """The billing code of a per-code export's part file, from its folder's name."""
+    folder = F.regexp_extract(path, "/code_key=([^/]*)/", 1)
+    return F.when(folder == "__HIVE_DEFAULT_PARTITION__", F.lit("")).otherwise(
+        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
+
+
 def publish(spark: SparkSession, rates: DataFrame, providers: DataFrame, local_dir: str,
             bucket_uri: str, prefix: str = "mrf-output", keep_local: bool = True) -> DataFrame:
-    """Write the per-code rate CSVs and the provider CSV under
-    ``<bucket_uri>/<prefix>``, with local copies when ``keep_local``.
-
-    The bucket URI is any Hadoop file system URI (``s3a://bucket`` with the
-    S3A connector configured, or ``file://`` for a local run).  Both copies are
-    written from one staged table so their bodies are equal; without
-    ``keep_local`` no local copy is written, which leaves the same end state
-    as writing and then removing it.  Returns object_key and rows per object,
-    with reference-style keys (``prefix/in_network_<code>.csv``).
+    """Write the rates of each billing code, and the provider groups, as single CSV objects
+    ``<bucket_uri>/<prefix>/in_network_<code>.csv`` and ``provider_groups.csv``.
+
+    The exports are written to ``local_dir`` first and their parts joined into the objects,
+    so the bodies are equal.  Without ``keep_local`` the exports go to a folder of this run
+    instead, which is deleted once every object is written.  Bucket and folders are URIs
+    that both Spark and pyarrow can open.  Returns object_key and rows per object.
     """
-    from pricelens.functions.text import output_key
-
-    staged_rates = stage(rates, f"{local_dir}/_staged/rates")
-    staged_providers = stage(providers, f"{local_dir}/_staged/providers")
-    remote = f"{bucket_uri.rstrip('/')}/{prefix}"
-    if keep_local:
-        exports.write_rates_by_code(staged_rates, f"{local_dir}/in_network")
-        exports.write_provider_groups(staged_providers, f"{local_dir}/provider_references")
-    exports.write_rates_by_code(staged_rates, f"{remote}/in_network")
-    exports.write_provider_groups(staged_providers, f"{remote}/provider_groups")
-    per_code = exports.rows_per_code(spark, f"{remote}/in_network").select(
-        output_key(prefix, F.col("billing_code")).alias("object_key"),
-        F.col("rate_rows").alias("rows"),
-    )
-    providers_rows = exports.read_provider_groups(spark, f"{remote}/provider_groups").agg(
-        F.count(F.lit(1)).alias("rows")
-    ).select(F.lit(f"{prefix}/provider_groups.csv").alias("object_key"), "rows")
-    return per_code.unionByName(providers_rows)
+    staged_rates = stage(rates, f"{new_run_dir(spark, 'publish')}/rates")
+    staged_providers = stage(providers, f"{new_run_dir(spark, 'publish')}/providers")
+    exported = local_dir if keep_local else new_run_dir(spark, "publish")
+    exports.write_rates_by_code(staged_rates, f"{exported}/in_network")
+    exports.write_provider_groups(staged_providers, f"{exported}/provider_references")
+    rate_parts = objects.part_files(spark, f"{exported}/in_network").withColumn(
+        "name", output_key(prefix, code_of_part(F.col("path"))))
+    provider_parts = objects.part_files(spark, f"{exported}/provider_references").withColumn(
+        "name", F.lit(f"{prefix}/provider_groups.csv"))
+    objects.write_objects(rate_parts.unionByName(provider_parts), bucket_uri, header=True)
+    if not keep_local:
+        files, path = open_folder(exported)
+        files.delete_dir(path)
+    return staged_rates.groupBy("billing_code").agg(F.count(F.lit(1)).alias("rows")).select(
+        output_key(prefix, F.col("billing_code")).alias("object_key"), "rows").unionByName(
+        staged_providers.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(f"{prefix}/provider_groups.csv").alias("object_key"), "rows"))
 
 
 def merge_plan_files(spark: SparkSession, store_dir: str, batch: DataFrame,

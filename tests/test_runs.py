@@ -1,11 +1,15 @@
 """Runs over landed files: merges, restarts, stored fetches and publishing."""
 
+import csv
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens import jobs
 from pricelens.plans import runs
+from pricelens.sinks import exports, objects
 from tests.conftest import data_dir
 
 
@@ -45,16 +49,41 @@ def test_fetches_are_stored_and_not_repeated(spark, scratch):
     assert first.where("error is null").count() == first.where("http_status = 200").count()
 
 
-def test_publish_with_and_without_local_copies(spark, scratch):
+def test_every_published_object_can_be_opened(spark, scratch):
     base = data_dir("sf0.001")
-    got = {r["object_key"]: r["rows"]
-           for r in jobs.publish_exports(spark, base, bucket_uri=f"file://{scratch}/bucket").collect()}
     codes = {r["billing_code"]: r["rate_rows"] for r in jobs.export_rates_by_code(spark, base).collect()}
-    assert got.pop("mrf-output/provider_groups.csv") == jobs.resolve_provider_groups(spark, base).count()
-    assert got == {f"mrf-output/in_network_{c}.csv": n for c, n in codes.items()}
-    again = jobs.publish_exports(spark, base, bucket_uri=f"file://{scratch}/bucket", keep_local=False)
-    assert {r["object_key"]: r["rows"] for r in again.collect()} == {
-        **got, "mrf-output/provider_groups.csv": jobs.resolve_provider_groups(spark, base).count()}
+    want = {f"mrf-output/in_network_{c}.csv": n for c, n in codes.items()} | {
+        "mrf-output/provider_groups.csv": jobs.resolve_provider_groups(spark, base).count()}
+    rates = Counter(tuple(r) for r in exports.rate_file_rows(jobs.flatten_rates(spark, base)).drop("code_key").collect())
+    for keep_local in (True, False):  # the second run replaces the first one's objects
+        got = jobs.publish_exports(spark, base, bucket_uri=f"file://{scratch}/bucket", keep_local=keep_local)
+        assert {r["object_key"]: r["rows"] for r in got.collect()} == want
+        read = Counter()
+        for key, n in want.items():
+            with open(f"{scratch}/bucket/{key}", newline="", encoding="utf-8") as fh:
+                header, *rows = csv.reader(fh)
+            assert len(rows) == n
+            if header == list(exports.RATE_FILE_COLUMNS):
+                read.update((int(r[0]), *r[1:]) for r in rows)
+        assert read == rates
+        found = [f"{folder}/{f}" for folder, _, files in os.walk(f"{scratch}/bucket") for f in files if not f.endswith(".crc")]
+        assert len(found) == len(want)
+
+
+def test_parts_become_one_object_or_none(spark, scratch):
+    for k, text in enumerate(["h\n1\n2\n", "h\n3\n", "h\n4"]):
+        with open(f"{scratch}/part{k}", "w") as fh:
+            fh.write(text)
+    parts = [("a/x.csv", f"{scratch}/part{k}", 5) for k in range(3)] + [("y.csv", f"{scratch}/part1", 4)]
+    write = lambda rows: objects.write_objects(
+        spark.createDataFrame(rows, "name string, path string, length bigint"), f"{scratch}/out", header=True)
+    write(parts)
+    assert open(f"{scratch}/out/a/x.csv").read() == "h\n1\n2\n3\n4" and open(f"{scratch}/out/y.csv").read() == "h\n3\n"
+    with pytest.raises(Exception, match="missing"):
+        write([("new.csv", f"{scratch}/part0", 9), ("z.csv", f"{scratch}/missing", 5)])
+    with pytest.raises(Exception, match="leads out"):
+        write([("../new.csv", f"{scratch}/part0", 9)])
+    assert sorted(os.listdir(f"{scratch}/out")) == ["a", "y.csv"]
 
 
 def test_process_rate_files_counts_agree(spark, scratch):
