@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import comparisons, filters, flatten, matching, references, reports
-from pricelens.plans import manifest
+from pricelens.plans import manifest, versions
 from pricelens.plans import registry as registry_plans
 from pricelens.session import new_run_dir, shared_dir
 from pricelens.sinks import exports
@@ -585,9 +585,18 @@ def publish_exports(spark: SparkSession, base: str, bucket_uri: str | None = Non
 # ----------------------------------------------------------------- runs
 
 def merge_latest_plan_rates(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
-    from pricelens.plans.runs import merge_latest_plan_rates as merge
-
-    return merge(spark, base, store_dir or new_run_dir(spark, "plan_rates"))
+    """Merge landed files into the stored rates of each plan; return what each plan now holds."""
+    store = store_dir or new_run_dir(spark, "plan_rates")
+    versions.update_plan_rates(spark, read_table(spark, base, "mrf_files"), read_table(spark, base, "item_elements"), store)
+    return versions.current_files(spark, store)
+
+
+def plan_rate_versions(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
+    """Store every version of the plans' current rates, readable by day, and return what changed when."""
+    store = store_dir or new_run_dir(spark, "plan_rates")
+    held = versions.update_plan_rates(
+        spark, read_table(spark, base, "mrf_files"), read_table(spark, base, "item_elements"), store)
+    return versions.plan_rate_versions(held, versions.rate_table(spark, store))
 
 
 def resume_staging_after_stop(spark: SparkSession, base: str, store_dir: str | None = None,

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import output_key
-from pricelens.plans import manifest
 from pricelens.session import new_run_dir
 from pricelens.sinks import exports, objects
 from pricelens.sources.files import open_folder
@@ -101,64 +100,3 @@ def publish(spark: SparkSession, rates: DataFrame, providers: DataFrame, local_d
         output_key(prefix, F.col("billing_code")).alias("object_key"), "rows").unionByName(
         staged_providers.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(f"{prefix}/provider_groups.csv").alias("object_key"), "rows"))
-
-
-def merge_plan_files(spark: SparkSession, store_dir: str, batch: DataFrame,
-                     items: DataFrame, batch_id: str) -> None:
-    """Merge one batch of landings into the plan rate store.
-
-    The store keeps an append-only log of candidate versions per plan and a
-    rate table partitioned by plan.  A plan's partition is rewritten only
-    when the batch brings a file that wins under the newest-document rule
-    against the version held, so a late-landing older file changes nothing.
-    """
-    from pricelens.operators.flatten import flatten_rates
-
-    log_path = f"{store_dir}/versions"
-    cand = manifest.landings(batch).select(
-        "plan_key", "source_file", "doc_date", "landed_at", "landing_id"
-    )
-    held = None
-    if _exists(spark, log_path):
-        held = manifest_current(spark.read.parquet(log_path))
-    if held is None:
-        now = changed = manifest_current(cand)
-    else:
-        now = manifest_current(spark.read.parquet(log_path).select(cand.columns).unionByName(cand))
-        changed = now.join(
-            held.select("plan_key", F.col("source_file").alias("_held")), "plan_key", "left"
-        ).where(F.col("_held").isNull() | (F.col("_held") != F.col("source_file"))).drop("_held")
-    chosen = changed.select("plan_key", "source_file")
-    rates = flatten_rates(items.join(chosen.select("source_file").distinct(), "source_file", "left_semi"))
-    (
-        rates.join(chosen, "source_file")
-        .repartitionByRange("plan_key", F.xxhash64(*rates.columns))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("plan_key")
-        .parquet(f"{store_dir}/rates")
-    )
-    # Last, so that a merge stopped before this point is done again.
-    cand.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
-
-
-def manifest_current(log: DataFrame) -> DataFrame:
-    """The winning version per plan in a version log."""
-    return log.groupBy("plan_key").agg(
-        F.max_by(F.struct("source_file", "doc_date"), manifest.version_order()).alias("w")
-    ).select("plan_key", "w.source_file", "w.doc_date")
-
-
-def plan_store_summary(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Per plan in the store: plan_key, source_file of its rows, rate_rows."""
-    rates = spark.read.schema(f"{RATES_STORE_SCHEMA}, plan_key string").parquet(
-        f"{store_dir}/rates"
-    )
-    current = manifest_current(spark.read.parquet(f"{store_dir}/versions"))
-    # A newest file without rates leaves the older file's rows in place; they don't count.
-    counts = rates.groupBy("plan_key", "source_file").agg(F.count(F.lit(1)).alias("rate_rows"))
-    return current.join(counts, ["plan_key", "source_file"], "left").select(
-        "plan_key",
-        "source_file",
-        F.coalesce("rate_rows", F.lit(0).cast("bigint")).alias("rate_rows"),
-    )
