@@ -215,17 +215,18 @@ def valid_references(ref_elements: DataFrame) -> DataFrame:
     Columns: source_file, idx, provider_group_id (NULL when missing), location
     (text or NULL) and provider_groups (parsed groups with variant NPIs).
     """
+    return valid_references_from_parsed(parse_references(distinct_elements(ref_elements)))
+
+
+def valid_references_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The valid rows of :func:`parse_references` output, as in :func:`valid_references`."""
     r = F.col("ref")
-    return (
-        parse_references(distinct_elements(ref_elements))
-        .where("valid")
-        .select(
-            "source_file",
-            "idx",
-            r["provider_group_id"].alias("provider_group_id"),
-            json_text(r["location"]).alias("location"),
-            r["provider_groups"].alias("provider_groups"),
-        )
+    return parsed.where("valid").select(
+        "source_file",
+        "idx",
+        r["provider_group_id"].alias("provider_group_id"),
+        json_text(r["location"]).alias("location"),
+        r["provider_groups"].alias("provider_groups"),
     )
 
 
