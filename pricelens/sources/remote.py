@@ -1,6 +1,6 @@
 """Fetching remote provider references over HTTP.
 
-Each distinct location is fetched once (one GET, 30 s timeout, no retry) and
+Each distinct location is fetched once (one GET, 30 s in all, no retry) and
 the outcome is stored as a table before anything uses it: Spark may rerun a
 task, and a stored outcome keeps a rerun from fetching again.  Only http and
 https URLs are requested.  Total concurrency is bounded by the number of
@@ -9,6 +9,7 @@ fetch partitions times the threads each task uses.
 
 from __future__ import annotations
 
+import threading
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -24,18 +25,36 @@ Fetcher = Callable[[str], tuple]
 
 
 def http_get(url: str, timeout: float = 30.0) -> tuple:
-    """One GET: (http_status or None, body or None, error or None)."""
+    """One GET: (http_status or None, body or None, error or None).
+
+    The whole request, the last byte of the body included, has ``timeout`` seconds.
+    """
     if not url.lower().startswith(("http://", "https://")):
         return None, None, "only http and https locations are fetched"
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            body = resp.read().decode("utf-8", errors="replace")
-            return resp.status, body, None if resp.status == 200 else f"status {resp.status}"
-    except urllib.error.HTTPError as exc:
-        body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
-        return exc.code, body, f"received non-200 status code: {exc.code}"
-    except Exception as exc:  # timeouts, DNS and connection failures
-        return None, None, f"{type(exc).__name__}: {exc}"
+    answer: list[tuple] = []
+    opened: list = []
+
+    def get() -> None:
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as response:
+                opened.append(response)
+                body = response.read().decode("utf-8", errors="replace")
+                answer.append((response.status, body, None if response.status == 200 else f"{url} gave status {response.status}"))
+        except urllib.error.HTTPError as exc:
+            opened.append(exc)
+            body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
+            answer.append((exc.code, body, f"{url} gave status {exc.code}"))
+        except Exception as exc:  # timeouts, DNS and connection failures
+            answer.append((None, None, f"{type(exc).__name__}: {exc}"))
+
+    request = threading.Thread(target=get, daemon=True)
+    request.start()
+    request.join(timeout)
+    if not answer:
+        for response in opened:  # ends a read that is still waiting for bytes
+            response.close()
+        return None, None, f"no whole answer within {timeout:g} seconds"
+    return answer[0]
 
 
 def _fetch_partitions(fetch: Fetcher, threads: int):

@@ -72,7 +72,7 @@ def write_tables(spark, folder: str) -> str:
     fetches = [
         (1, "https://example.invalid/g3.json", 1, t0, 200, json.dumps(G3_BODY), None),
         (2, "https://example.invalid/g4.json", 1, t0, 404, "<html>404</html>",
-         "received non-200 status code: 404"),
+         "not found"),
     ]
     manifest = [(1, SOURCE, "Example Plan", "health insurance issuer", "Example PPO", "HIOS",
                  "0000000001", "group", "2026-10-01", "1.0.0", 1000, t0)]

@@ -17,7 +17,7 @@ def made_up_fetch(url):
     """A fetcher for tests: made-up responses, no network."""
     if url.endswith("group_3.json"):
         return 200, '{"provider_groups": [{"npi": [1000000005], "tin": {"type": "ein", "value": "x"}}]}', None
-    return 404, None, "received non-200 status code: 404"
+    return 404, None, "not found"
 
 
 def test_merge_equals_newest_file_per_plan(spark, scratch):
