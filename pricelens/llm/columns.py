@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def map_batches(df: DataFrame, schema: str, make: Callable[[], Callable]) -> DataFrame:
-    """Apply a batch function that needs costly set-up.
+def slices(batches: Iterable[pa.RecordBatch], most_bytes: int, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """Parts of batches with about ``most_bytes`` of text each, or one longer text.
+
+    What Python makes of a text takes many times its size, so parts bound a task's memory.
+    """
+    for batch in batches:
+        _, offsets = utf8(batch.column(column))
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def map_batches(df: DataFrame, schema: str, make: Callable[[], Callable], most_bytes: int = 1 << 21) -> DataFrame:
+    """Apply a batch function that needs costly set-up to an id and a text column.
 
     ``make`` runs once per task and returns a function from a RecordBatch to a
     dict of columns (or None for no rows), in the order of ``schema``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
-        for batch in batches:
-            if batch.num_rows and (out := step(batch)) is not None:
+        for batch in slices(batches, most_bytes):
+            if (out := step(batch)) is not None:
                 yield pa.RecordBatch.from_pydict(
                     {k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in out.items()})
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.columns import utf8
+from pricelens.llm.columns import slices, utf8
 from pricelens.llm.components import components
 from pricelens.llm.shingles import mix, shingle_sets
 from pricelens.plans.stores import stage
@@ -29,7 +29,7 @@ from pricelens.session import new_run_dir
 
 # 36 bands of 6: of two sets with a similarity of 0.8, 2 in 100,000 share no band.
 BANDS, ROWS = 36, 6
-_SLICE = 1 << 22
+_SLICE = 1 << 21
 
 
 def fast_sketch(values: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
@@ -52,20 +52,10 @@ def fast_sketch(values: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray
     return sketch
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a few MB of text each."""
-    _, offsets = utf8(batch.column(column))
-    start = 0
-    while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _SLICE, "right")) - 1)
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     """Per row of (id, text): ``n_shingles``, ``same`` (a key of the whole set) and ``bands`` (their keys)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in _slices(b, 1)):
+        for part in slices(batches, _SLICE):
             values, bounds = shingle_sets(*utf8(part.column(1)), words)
             sizes = np.diff(bounds)
             sketch = fast_sketch(values, bounds, BANDS * ROWS).reshape(len(sizes), BANDS, ROWS)
@@ -140,7 +130,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tiles = tiles.groupBy("id").agg(F.collect_list(F.struct("component", "a", "b")).alias("tiles"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in _slices(b, 1)):
+        for part in slices(batches, _SLICE):
             values, bounds = shingle_sets(*utf8(part.column(1)), words)
             data, at = values.tobytes(), (bounds * 8).tolist()
             yield pa.RecordBatch.from_pydict({

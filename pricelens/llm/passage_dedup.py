@@ -248,7 +248,12 @@ def find_repeats(docs: DataFrame, copies: DataFrame, length: int, hot: int = 50_
             before = int(key[-1]), texts[-1].as_py(), int(earliest[-1])
             whole = same & (ids > earliest)  # an earlier document has all of it
             yield pa.RecordBatch.from_pydict({"id": ids[whole], "first": first[whole], "end": (first + windows)[whole]})
-            rest = np.flatnonzero(~whole)
+            # Anchors with one text have nothing to be compared; only the first and the last
+            # anchor of a batch can have more texts in other batches.
+            anchor = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]]))
+            several = np.bincount(anchor, ~same) > 1
+            several[[0, -1]] = True
+            rest = np.flatnonzero(~whole & several[anchor])
             for k, i, f, t in zip(key[rest].tolist(), ids[rest].tolist(), first[rest].tolist(), texts.take(pa.array(rest)).to_pylist()):
                 if k != group_key:
                     if group:

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pricelens.llm.columns import utf8
+from pricelens.llm.columns import slices, utf8
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[0x20, *range(0x09, 0x0E)]] = True
@@ -99,15 +99,6 @@ def find_runs(word: np.ndarray, text: np.ndarray, least_words: int = 6, times: i
     return runs[runs[:, 1] >= np.maximum(least_words, times * runs[:, 2])]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    _, offsets = utf8(batch.column(1))
-    start = 0
-    while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _SLICE, "right")) - 1)
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _collapse(data: np.ndarray, start: np.ndarray, end: np.ndarray, before: np.ndarray, keep: np.ndarray) -> pa.Array:
     """Each text's kept words, joined by single spaces."""
     change = np.zeros(len(data) + 1, np.int8)
@@ -137,7 +128,7 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     null ids are treated like any other; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in _slices(b)):
+        for part in slices(batches, _SLICE):
             data, offsets = utf8(part.column(1))
             word, start, end, before = split_words(data, offsets)
             text = np.repeat(np.arange(part.num_rows), np.diff(before))

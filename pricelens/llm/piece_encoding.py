@@ -42,7 +42,7 @@ def model_path(folder: str | None = None) -> str:
 class PieceMerger:
     """Encodes words with the pieces and scores of one model."""
 
-    def __init__(self, model: bytes, keep_words: int = 400_000):
+    def __init__(self, model: bytes, keep_words: int = 250_000):
         self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         n = sp.get_piece_size()
         special = {i for i in range(n) if sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i)}
@@ -210,7 +210,7 @@ class PieceMerger:
 
 
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-                  keep_words: int = 400_000) -> DataFrame:
+                  keep_words: int = 250_000) -> DataFrame:
     """Encode every text and decode it again.
 
     Returns one row per input row: the id column, ``token_ids`` (array of int),

@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.columns import texts, utf8
+from pricelens.llm.columns import slices, texts
 from pricelens.plans.stores import stage
 from pricelens.session import new_run_dir
 
@@ -250,7 +250,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _pair(*files.value)
         n_b = len(coder.b_bytes)
-        for part in (p for batch in batches for p in _slices(batch)):
+        for part in slices(batches, _SLICE):
             coded = coder.encode(texts(part.column(1)))
             a, b = (np.frombuffer(b"".join(ids), np.int32).astype(np.int64) for ids in coded)
             a_of, b_of = (np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int64) for ids in coded)
@@ -277,15 +277,6 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
              "pairs array<bigint>, links array<bigint>")
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    _, offsets = utf8(batch.column(1))
-    start = 0
-    while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _SLICE, "right")) - 1)
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 _PAIRS: dict[int, TokenPair] = {}
 
 

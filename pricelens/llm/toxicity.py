@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.columns import look_up, texts
+from pricelens.llm.columns import look_up, slices, texts
 from pricelens.llm.decontamination import words
 
 FEATURES = 1 << 18
@@ -135,7 +135,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def score(batches):
         known: dict[str, int] = {}  # goes with the task, so that the worker's next task has the memory
-        for batch in batches:
+        for batch in slices(batches, 1 << 21):
             severity = np.zeros(batch.num_rows)
             if model is not None and batch.num_rows:
                 severity = model.value.expected_severity(texts(batch.column(1)), known)
