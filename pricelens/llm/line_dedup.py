@@ -57,23 +57,25 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 10, id_col: str = "do
     stay as they are, and of rows with equal ids each loses the lines that are
     boilerplate.
     """
+    spare = lambda name: name if name not in docs.columns else spare(name + "_")
+    boilerplate, kept_lines, key_id = map(spare, ("_boilerplate", "_kept", "_boilerplate_id"))
     split = F.split(F.col(text_col), "\n")
     lines = docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
                         F.explode(split).alias("line"))
     lines = lines.select("id", "site", _line_key(F.col("line")).alias("key")).where("key is not null")
     found = boilerplate_lines(lines.select("key", "site"), least_sites)
     per_doc = lines.join(found, "key", "left_semi").where("id is not null").groupBy("id").agg(
-        F.collect_set("key").alias("_boilerplate"))
-    kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains("_boilerplate", _line_key(line)), F.lit(False)))
+        F.collect_set("key").alias(boilerplate))
+    kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains(boilerplate, _line_key(line)), F.lit(False)))
     cleaned = docs.drop("lines_removed", "only_boilerplate").join(
-        per_doc.withColumnRenamed("id", "_boilerplate_id"), F.col(id_col) == F.col("_boilerplate_id"), "left")
-    cleaned = cleaned.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
-    changed = F.exists("_kept", lambda line: _bare(line) != "")
+        per_doc.withColumnRenamed("id", key_id), F.col(id_col) == F.col(key_id), "left")
+    cleaned = cleaned.withColumn(kept_lines, F.when(F.col(boilerplate).isNotNull(), kept))
+    changed = F.exists(kept_lines, lambda line: _bare(line) != "")
     return cleaned.withColumn(
-        "lines_removed", F.when(changed, F.size(split) - F.size("_kept")).otherwise(0)
+        "lines_removed", F.when(changed, F.size(split) - F.size(kept_lines)).otherwise(0)
     ).withColumn(
         "only_boilerplate", F.coalesce(~changed, F.lit(False))
     ).withColumn(
-        text_col, F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col(text_col))
+        text_col, F.when(changed, F.array_join(kept_lines, "\n")).otherwise(F.col(text_col))
     ).select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lines_removed", "only_boilerplate")],
              "lines_removed", "only_boilerplate")

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,13 +34,17 @@ _ENDS = {
 }
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-# Deeper elements are taken as part of the one at this depth, so that a page of
-# nothing but opening tags is still read.
+# The tree is no deeper than this: what deeper elements show is put into the one at this
+# depth, on lines of its own for blocks.
 MOST_DEPTH = 200
+# The most columns and rows that browsers let a cell span.
+_SPANS = {"colspan": 1_000, "rowspan": 65_534}
+# Cells further to the right span one column each.
+_MOST_COLUMNS = 10_000
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "start", "children", "has_cells")
+    __slots__ = ("tag", "hidden", "start", "children", "has_cells", "columns", "rows")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag = tag
@@ -47,6 +53,9 @@ class Element:
         self.start = int(start) if re.fullmatch(r"-?\d{1,9}", start, re.A) else 1
         self.children: list[Element | str] = []
         self.has_cells = False  # of the table around it
+        self.columns, self.rows = (
+            min(most, max(1, int(n))) if re.fullmatch(r"\d{1,9}", n := attributes.get(name) or "", re.A) else 1
+            for name, most in _SPANS.items()) if tag in ("td", "th") else (1, 1)
 
 
 class TreeBuilder(HTMLParser):
@@ -56,17 +65,25 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.counts: Counter[str] = Counter()  # of open elements, by tag
+
+    def _end(self, k: int) -> None:
+        """End the open elements from the kth on."""
+        self.counts.subtract(e.tag for e in self.open[k:])
+        del self.open[k:]
 
     def _close(self, tags: set[str], boundary: set[str]) -> None:
         """End the outermost open element of ``tags`` inside the boundary, and all within it."""
         found = None
+        if not any(self.counts[t] for t in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in boundary:
                 break
             if self.open[k].tag in tags:
                 found = k
         if found:
-            del self.open[found:]
+            self._end(found)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -76,7 +93,7 @@ class TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self._close({"p"}, {"td", "th", "li", "table"})
             if self.open[-1].tag == "head":
-                self.open.pop()
+                self._end(len(self.open) - 1)
         if tag in ("td", "th") and self.open[-1].tag in ("table", "tbody", "thead", "tfoot"):
             self.handle_starttag("tr", [])
         if tag in ("tr", "td", "th"):
@@ -85,17 +102,27 @@ class TreeBuilder(HTMLParser):
                     break
                 around.has_cells = True
         element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MOST_DEPTH:
+        around = self.open[-1]
+        if len(self.open) < MOST_DEPTH or tag in VOID:
+            around.children.append(element)
+        else:
+            if tag in BLOCKS:
+                around.children.append(Element("br", {}))
+            if not element.hidden:
+                element.children = around.children
+        if tag not in VOID:
             self.open.append(element)
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.counts[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self._end(k)
                 return
             if self.open[k].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                 return  # a stray end tag inside a cell doesn't end what is around the table
@@ -171,16 +198,33 @@ def _render_table(table: Element, out: Lines) -> None:
     for part in others:  # captions, and text that stands outside any cell
         _render(part, out, False)
     out.end_line()
-    cells = [[render(cell).split("\n") for cell in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(_width, cell))
-    for row in cells:
-        for k in range(max(map(len, row), default=0)):
-            line = [cell[k] if k < len(cell) else "" for cell in row]
-            out.line = "  ".join(t + " " * (w - _width(t)) for t, w in zip(line, widths))
+    # Each cell with its first column.  Columns that a cell above reaches down to are passed over.
+    placed: list[list[tuple[int, Element, list[str]]]] = []
+    reached: dict[int, int] = {}
+    for number, row in enumerate(rows):
+        placed.append([])
+        column = 0
+        for cell in row:
+            while reached.get(column, 0) > number:
+                column += 1
+            cell.columns = min(cell.columns, max(1, _MOST_COLUMNS - column))
+            placed[-1].append((column, cell, render(cell).split("\n")))
+            if cell.rows > 1:
+                reached.update((column + k, number + cell.rows) for k in range(cell.columns))
+            column += cell.columns
+    widths = [0] * max((c + cell.columns for row in placed for c, cell, _ in row), default=0)
+    spread = lambda c, cell: sum(widths[c:c + cell.columns]) + 2 * (cell.columns - 1)
+    for column, cell, lines in sorted((x for row in placed for x in row), key=lambda x: x[1].columns):
+        widths[column + cell.columns - 1] += max(0, max(map(_width, lines)) - spread(column, cell))
+    at = [0, *accumulate(w + 2 for w in widths)]
+    for row in placed:
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            line, end = "", 0
+            for column, _, lines in row:
+                text = lines[k] if k < len(lines) else ""
+                line += " " * (at[column] - end) + text
+                end = at[column] + _width(text)
+            out.line = line
             out.end_line()
 
 

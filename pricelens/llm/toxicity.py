@@ -105,15 +105,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     Returns one row per document row: the id column, ``expected_severity`` (0 to 2) and
     ``is_toxic`` (severity of ``limit`` or more).  Texts without a known word, null
-    and empty ones among them, have severity 0.  Without labelled texts of both kinds nothing can be learned and every
+    and empty ones among them, have severity 0.  Rows with equal or null ids are scored like
+    any other, and a label counts for every row with its id.  Without labelled texts of both kinds nothing can be learned and every
     severity is 0.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").select(
         F.col("doc_id").alias("_id"), F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2)
         .otherwise(1).alias("_grade")).orderBy(F.xxhash64("_id"), "_id", "_grade").limit(most_labelled)
     # At most most_labelled rows of two numbers.
-    sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        F.coalesce(text_col, F.lit("")).alias("text"), F.col("_grade").alias("grade"))
+    sample = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text")).join(
+        F.broadcast(chosen), "_id").select("text", F.col("_grade").alias("grade"))
 
     def fit(batches):
         batches = list(batches)

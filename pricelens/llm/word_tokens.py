@@ -14,8 +14,9 @@ import numpy as np
 
 from pricelens.llm.columns import look_up
 
-# Made only of letters that every Unicode version knows, then plain punctuation.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?()]*)\Z")
+# Made only of letters that every Unicode version knows, then plain punctuation.  İ isn't one
+# of them: in lower case it ends in a combining dot, which goes with the punctuation.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?()]*)\Z")
 _GROUP = 256
 
 

@@ -238,3 +238,35 @@ def test_empty_table(spark, scratch):
     assert passage_dedup.remove_repeats(empty).count() == 0
     assert token_files.write_token_files(empty, f"{scratch}/e", word_tokens.tokenizer_path(), 2).count() == 0
     assert line_dedup.remove_boilerplate(empty).count() == 0
+
+
+def test_cells_that_span_keep_the_columns_aligned():
+    html = """<table><tr><th colspan=2>Both columns<th>C</tr><tr><td rowspan=2>a<td>b<td>c</tr>
+              <tr><td>below b<td>below c</tr><tr><td>1<td>2<td>3</table>"""
+    lines = page_text.visible_text(html).split("\n")
+    assert lines[0].index("C", 6) == lines[1].index("c") == lines[2].index("below c") == lines[3].index("3")
+    assert lines[1].index("b") == lines[2].index("below b") == lines[3].index("2")
+
+
+def test_hidden_parts_stay_hidden_at_any_depth():
+    deep = "<div>" * 3_000
+    html = f"{deep}shown<script>var secret</script><p hidden>secret <b>secret</b></p><p>also shown</p></div>{'</div>' * 2_999}end"
+    assert page_text.visible_text(html).split() == ["shown", "also", "shown", "end"]
+    assert page_text.visible_text("<b>" * 200_000 + "x") == "x"
+
+
+def test_dotted_capital_before_punctuation(spark):
+    texts = ["ALİ.", "ALİ. İ, Iİ! ali. İİİ?", "x İ."]
+    with open(word_tokens.tokenizer_path(), encoding="utf-8") as fh:
+        encoder = word_tokens.WordEncoder(fh.read())
+    want = [encoder.library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == want
+
+
+def test_clashing_column_names(spark):
+    rows = [(k, "menu\nown text %d" % k, f"s{k}", "mine", 7) for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _kept string, _id int")
+    cleaned = line_dedup.remove_boilerplate(docs).collect()
+    assert {(r["text"], r["_kept"], r["_id"]) for r in cleaned} == {(f"own text {k}", "mine", 7) for k in range(12)}
+    labels = spark.createDataFrame([(1, 0, 1), (2, 1, 1)], "doc_id bigint, quality int, toxic int")
+    assert toxicity.score_toxicity(docs, labels).count() == 12
