@@ -15,8 +15,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import comparisons, filters, flatten, matching, references, reports
-from pricelens.plans import manifest, versions
+from pricelens.operators import comparisons, filters, flatten, matching, networks, price_lists, references, reports
+from pricelens.plans import manifest, rollups, versions
 from pricelens.plans import registry as registry_plans
 from pricelens.session import new_run_dir, shared_dir
 from pricelens.sinks import exports
@@ -582,6 +582,40 @@ def publish_exports(spark: SparkSession, base: str, bucket_uri: str | None = Non
                    keep_local)
 
 
+# ----------------------------------------------------------------- networks and price lists
+
+def plan_network_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each plan's current network every other plan covers."""
+    return networks.plan_network_overlap(_providers(spark, base), latest_file_per_plan(spark, base))
+
+
+def tax_id_names(spark: SparkSession, base: str) -> DataFrame:
+    """The organizations behind the tax ids of rate files."""
+    return networks.tax_id_names(_providers(spark, base), _registry(spark, base))
+
+
+def shared_price_lists(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Provider ids with the same price list; each distinct list is also written once, with its prices."""
+    from pricelens.plans.stores import stage
+
+    out = out_dir or new_run_dir(spark, "price_lists")
+    lists, prices = price_lists.shared_price_lists(stage(_rates(spark, base), f"{out}/_staged"))
+    prices.write.mode("overwrite").parquet(f"{out}/distinct")
+    return lists
+
+
+def publishing_rule_report(spark: SparkSession, base: str) -> DataFrame:
+    """Where each rate file breaks the rules of the public schema."""
+    return price_lists.publishing_rule_report(_items(spark, base))
+
+
+def provider_count_rollup(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
+    """Exact provider counts by insurer and month with all totals, from a store that grows by month."""
+    members = rollups.update_members(spark, read_table(spark, base, "mrf_files"), read_table(spark, base, "ref_elements"),
+                                     _fetches(spark, base), store_dir or new_run_dir(spark, "provider_counts"))
+    return rollups.provider_count_rollup(members.read(), _registry(spark, base))
+
+
 # ----------------------------------------------------------------- runs
 
 def merge_latest_plan_rates(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
