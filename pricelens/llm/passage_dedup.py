@@ -32,8 +32,9 @@ from pricelens.plans.stores import stage
 from pricelens.session import new_run_dir
 
 GRAM = 16
-_SLICE = 1 << 22
-_BLOCK = 1 << 20
+# Bytes of text looked at together: small enough for the arrays made of them to stay in cache.
+_SLICE = 1 << 18
+_BLOCK = 1 << 16
 _PLACE = np.uint64((1 << 24) - 1)
 # 48 bits of an anchor's hash: enough to tell apart nearly all anchors of 100 TB, and a
 # false match costs only a comparison.
