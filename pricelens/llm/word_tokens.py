@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import islice
 
 import numpy as np
 
 from pricelens.llm.columns import look_up
 
-# Made only of letters that every Unicode version knows, then plain punctuation.  İ isn't one
-# of them: in lower case it ends in a combining dot, which goes with the punctuation.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?()]*)\Z")
+# Made only of letters that every Unicode version knows, then ASCII punctuation, which the
+# vocabulary splits off as one piece.  İ isn't one of the letters: in lower case it ends in a
+# combining dot, which goes with the punctuation.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)\Z")
 _GROUP = 256
 
 
@@ -70,6 +72,10 @@ class WordEncoder:
             found = self._encode([t for _, t in other])
             self.parts.update((p, x.tobytes()) for (p, _), x in zip(other, found))
 
+    def _bounded(self, known: dict) -> dict:
+        """Forget the later half of too many known words: common ones were met first."""
+        return known if len(known) <= self.keep_words else dict(islice(known.items(), self.keep_words // 2))
+
     def encode(self, batch: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens added."""
         split = []
@@ -78,8 +84,5 @@ class WordEncoder:
             # The vocabulary is lower case.  Lowering plain text first lets more parts be
             # known; special tokens, written in <|...|>, are told apart by case.
             split.append((data.lower() if data.isascii() and b"<|" not in data else data).split())
-        if len(self.parts) > self.keep_words:
-            self.parts.clear()
-        if len(self.words) > self.keep_words:
-            self.words = {"": b""}
+        self.parts, self.words = self._bounded(self.parts), self._bounded(self.words)
         return [b"".join(ids) for ids in look_up(split, self.parts, self._learn)]
