@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import comparisons, filters, flatten, matching, networks, price_lists, references, reports
+from pricelens.operators import (
+    comparisons, filters, flatten, matching, networks, price_levels, price_lists, references, reports,
+)
 from pricelens.plans import manifest, rollups, versions
 from pricelens.plans import registry as registry_plans
-from pricelens.session import new_run_dir, shared_dir
+from pricelens.session import broadcast_if_small, new_run_dir, shared_dir
 from pricelens.sinks import exports
 from pricelens.sources import elements
 from pricelens.sources.fetches import location_outcomes
@@ -27,12 +30,20 @@ from pricelens.sources.tables import read_table
 
 # ----------------------------------------------------------------- building blocks
 
-def _items(spark: SparkSession, base: str) -> DataFrame:
-    return elements.valid_items(read_table(spark, base, "item_elements"))
+def _elements(spark: SparkSession, base: str, table: str, files: DataFrame | None = None) -> DataFrame:
+    """A landed element table; with ``files``, only the elements of their source_file, chosen before any is decoded."""
+    landed = read_table(spark, base, table)
+    if files is None:
+        return landed
+    return landed.join(broadcast_if_small(files.select("source_file").distinct()), "source_file", "left_semi")
 
 
-def _refs(spark: SparkSession, base: str) -> DataFrame:
-    return elements.valid_references(read_table(spark, base, "ref_elements"))
+def _items(spark: SparkSession, base: str, files: DataFrame | None = None) -> DataFrame:
+    return elements.valid_items(_elements(spark, base, "item_elements", files))
+
+
+def _refs(spark: SparkSession, base: str, files: DataFrame | None = None) -> DataFrame:
+    return elements.valid_references(_elements(spark, base, "ref_elements", files))
 
 
 def _fetches(spark: SparkSession, base: str) -> DataFrame:
@@ -49,12 +60,12 @@ def _invalid(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _rates(spark: SparkSession, base: str) -> DataFrame:
-    return flatten.flatten_rates(_items(spark, base))
+def _rates(spark: SparkSession, base: str, files: DataFrame | None = None) -> DataFrame:
+    return flatten.flatten_rates(_items(spark, base, files))
 
 
-def _providers(spark: SparkSession, base: str) -> DataFrame:
-    return references.resolve_provider_groups(_refs(spark, base), _fetches(spark, base))
+def _providers(spark: SparkSession, base: str, files: DataFrame | None = None) -> DataFrame:
+    return references.resolve_provider_groups(_refs(spark, base, files), _fetches(spark, base))
 
 
 def _npi_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -74,12 +85,18 @@ def quarantine_bad_elements(spark: SparkSession, base: str) -> DataFrame:
     return _invalid(spark, base)
 
 
-def decode_references(spark: SparkSession, base: str) -> DataFrame:
-    """Valid reference elements as typed rows, NPIs as text (JSON null kept as NULL)."""
+def decode_references(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Valid reference elements as typed rows, NPIs as text (JSON null kept as NULL).
+
+    Written under ``out_dir``: ``references``, which is returned, and ``quarantine``, the
+    invalid elements with a reason.
+    """
     from pricelens.functions.json_values import json_text
     from pricelens.functions.npi import npi_text
+    from pricelens.plans.stores import stage
 
-    refs = _refs(spark, base)
+    out = out_dir or new_run_dir(spark, "references")
+    refs = _decoded_references(spark, base, out)
     groups = F.transform(
         "provider_groups",
         lambda g: F.struct(
@@ -88,9 +105,20 @@ def decode_references(spark: SparkSession, base: str) -> DataFrame:
             json_text(g["tin"]["value"]).alias("tin_value"),
         ),
     )
-    return refs.select(
+    return stage(refs.select(
         "source_file", "idx", "provider_group_id", "location", groups.alias("provider_groups")
-    )
+    ), f"{out}/references")
+
+
+def _decoded_references(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Decode the references once: the invalid ones are written to ``out``/quarantine, the valid ones returned."""
+    from pricelens.plans.stores import stage
+
+    parsed = stage(elements.parse_references(elements.distinct_elements(read_table(spark, base, "ref_elements"))).select(
+        "source_file", "idx", "ref", "valid", "reason", F.when(~F.col("valid"), F.col("element")).alias("element")),
+        f"{out}/_parsed")
+    stage(parsed.where("not valid").select("source_file", "idx", "element", "reason"), f"{out}/quarantine")
+    return elements.valid_references_from_parsed(parsed)
 
 
 # ----------------------------------------------------------------- rates
@@ -221,7 +249,10 @@ def resolve_remote_references(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fetch_failures(spark: SparkSession, base: str) -> DataFrame:
-    out = references.remote_outcomes(_refs(spark, base), _fetches(spark, base))
+    return _failures(references.remote_outcomes(_refs(spark, base), _fetches(spark, base)))
+
+
+def _failures(out: DataFrame) -> DataFrame:
     failed = out.where(~F.col("resolved"))
     return failed.select(
         "source_file",
@@ -248,8 +279,27 @@ def reference_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def resolve_provider_groups(spark: SparkSession, base: str) -> DataFrame:
-    return _providers(spark, base)
+def resolve_provider_groups(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Provider rows of all resolved references.
+
+    Written under ``out_dir``: ``provider_groups`` (CSV of the returned rows), ``references_json``
+    (the resolved references, one JSON object a line), ``failures`` (remote references that did
+    not resolve, with their error), ``counts`` (references by outcome) and ``quarantine``
+    (invalid elements).
+    """
+    from pricelens.plans.stores import stage
+
+    out = out_dir or new_run_dir(spark, "provider_groups")
+    refs, fetches = _decoded_references(spark, base, out), _fetches(spark, base)
+    outcomes = stage(references.remote_outcomes(refs, fetches), f"{out}/_outcomes")
+    resolved = stage(references.resolved_references(refs, fetches), f"{out}/_resolved")
+    providers = stage(flatten.flatten_provider_groups(resolved), f"{out}/_providers")
+    exports.write_provider_groups(providers, f"{out}/provider_groups")
+    exports.write_references_json(resolved, f"{out}/references_json")
+    stage(_failures(outcomes), f"{out}/failures")
+    stage(reports.reference_counts(references.split_references(refs), outcomes, references.resolve_remote(refs, fetches),
+                                   spark.read.parquet(f"{out}/quarantine")), f"{out}/counts")
+    return providers
 
 
 def trim_npi_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -329,14 +379,20 @@ def match_provider_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_rates_to_registry(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Matched rates in report order, also written as a sorted CSV with a
-    header (under ``out_dir``, or a fresh folder under the shared folder)."""
+    """Matched rates in report order.
+
+    Written under ``out_dir``: ``csv`` (the rows in order, with a header), ``counts`` (rows,
+    distinct NPIs and distinct group ids) and ``preview`` (the first ten rows).  The rows are
+    sorted once: they stay on the executors' disks until the returned table is unpersisted.
+    """
     from pricelens.plans.stores import stage
 
     out = out_dir or new_run_dir(spark, "matched_rates")
     staged = stage(_matched(spark, base), f"{out}/_staged")
-    ordered = matching.sort_matched_rates(staged)
+    ordered = matching.sort_matched_rates(staged).persist(StorageLevel.DISK_ONLY)
     exports.write_matched_rates(ordered, f"{out}/csv")
+    stage(reports.matched_counts(staged), f"{out}/counts")
+    stage(matching.preview_matched_rates(staged), f"{out}/preview")
     return ordered
 
 
@@ -426,7 +482,11 @@ def latest_file_per_plan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def plan_rate_changes(spark: SparkSession, base: str) -> DataFrame:
-    return manifest.plan_rate_changes(_npi_rates(spark, base), read_table(spark, base, "mrf_files"))
+    """Provider rates that changed between each plan's two newest dates."""
+    mrf_files = read_table(spark, base, "mrf_files")
+    files = manifest.two_newest_dates(mrf_files)
+    return manifest.plan_rate_changes(
+        matching.npi_rates(_rates(spark, base, files), _providers(spark, base, files)), mrf_files)
 
 
 def plan_rate_history(spark: SparkSession, base: str) -> DataFrame:
@@ -439,7 +499,16 @@ def plan_rate_history(spark: SparkSession, base: str) -> DataFrame:
 
 def plan_price_index(spark: SparkSession, base: str) -> DataFrame:
     """The price level of each plan's current file on the services it shares with others."""
-    return comparisons.plan_price_index(_rates(spark, base), _providers(spark, base), latest_file_per_plan(spark, base))
+    files = latest_file_per_plan(spark, base)
+    return comparisons.plan_price_index(_rates(spark, base, files), _providers(spark, base, files), files)
+
+
+def provider_price_levels(spark: SparkSession, base: str) -> DataFrame:
+    """How expensive each provider is for the same services, over the plans' current files."""
+    files = latest_file_per_plan(spark, base)
+    lowest = comparisons.lowest_rates(comparisons.amounts_only(_rates(spark, base, files)), files.select("source_file"),
+                                      _providers(spark, base, files), [])
+    return price_levels.provider_price_levels(lowest, new_run_dir(spark, "price_levels"))
 
 
 def plan_network_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -566,3 +566,10 @@ WITH records AS (
 SELECT p.npi, p.rows, p.records, ph.phones
 FROM per_npi p JOIN phones ph USING (npi)
 """
+
+
+def matched_counts(matched: DataFrame) -> DataFrame:
+    """One row: matched ``rows``, distinct ``npis`` and distinct ``group_ids``."""
+    per_pair = matched.groupBy("npi", "provider_group_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_pair.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"), F.count_distinct("npi").alias("npis"),
+                        F.count_distinct("provider_group_id").alias("group_ids"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are written for.  AQE re-plans joins at runtime
 # (broadcasting a side only once its real size is known) and splits skewed
@@ -58,3 +59,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/pricelens/{name}/{uuid.uuid4().hex}"
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Mark a table of short rows, such as file names, for broadcast if it proves to have few.
+
+    The rows are counted first, up to ``most_rows``.  A longer table is returned as it is, so
+    that Spark picks the join.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

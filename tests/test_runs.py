@@ -31,8 +31,8 @@ def test_merge_equals_newest_file_per_plan(spark, scratch):
 def test_staging_resumes_after_a_stop(spark, scratch):
     base = data_dir("sf0.001")
     whole = Counter(tuple(r) for r in runs.stage_files(spark, base, f"{scratch}/a").collect())
-    runs.stage_files(spark, base, f"{scratch}/b", files_per_batch=4, stop_after=2)
-    resumed = Counter(tuple(r) for r in runs.stage_files(spark, base, f"{scratch}/b", files_per_batch=4).collect())
+    runs.stage_files(spark, base, f"{scratch}/b", steps=5, stop_after=2)
+    resumed = Counter(tuple(r) for r in runs.stage_files(spark, base, f"{scratch}/b", steps=5).collect())
     assert resumed == whole
     stored = spark.read.parquet(f"{scratch}/b/rates").drop("file_key")
     assert stored.count() == jobs.flatten_rates(spark, base).count()
