@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import (
     comparisons, filters, flatten, matching, networks, price_levels, price_lists, references, reports,
 )
+from pricelens.operators.key_filter import with_possible_match
 from pricelens.plans import manifest, rollups, versions
 from pricelens.plans import registry as registry_plans
 from pricelens.session import broadcast_if_small, new_run_dir, shared_dir
@@ -73,9 +74,14 @@ def _npi_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, base: str) -> DataFrame:
-    return matching.matched_rates(
-        _rates(spark, base), _providers(spark, base), _registry(spark, base)
-    )
+    """Matched rates; only rates of groups that may have a registered provider are shuffled."""
+    from pricelens.plans.stores import stage
+
+    registered = stage(matching.registered_providers(_providers(spark, base), _registry(spark, base)),
+                       new_run_dir(spark, "registered_providers"))
+    rates = with_possible_match(_rates(spark, base), ["source_file", "provider_reference"],
+                                registered.select("source_file", "provider_group_id"))
+    return matching.registered_rates(rates, registered)
 
 
 # ----------------------------------------------------------------- decoding
