@@ -402,6 +402,24 @@ def match_rates_to_registry(spark: SparkSession, base: str, out_dir: str | None
     return ordered
 
 
+def match_stored_rates(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
+    """Matched rates, in no order, from rates stored by document and provider id.
+
+    The first run on ``store_dir`` flattens and stores the rates; later ones, with a new
+    registry, read them where they lie and shuffle the providers only.
+    """
+    from pricelens.plans.buckets import BucketedTable
+    from pricelens.plans.stores import RATES_STORE_SCHEMA, _exists
+
+    buckets = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    stored = BucketedTable(spark, store_dir or new_run_dir(spark, "stored_rates"), RATES_STORE_SCHEMA,
+                           ["source_file", "provider_reference"], buckets)
+    if not _exists(spark, stored.path):
+        stored.write(_rates(spark, base))
+    return matching.registered_rates(
+        stored.read(), matching.registered_providers(_providers(spark, base), _registry(spark, base)))
+
+
 def prices_for_codes(spark: SparkSession, base: str, billing_codes: list[str] | None = None,
                      npis: list[str] | None = None) -> DataFrame:
     """What registered providers have negotiated for chosen billing codes, in report order.
