@@ -1,5 +1,7 @@
 """Corpus operators against brute-force versions and round trips, on small odd rows."""
 
+import random
+import string
 import hashlib
 import os
 import re
@@ -263,6 +265,18 @@ def test_dotted_capital_before_punctuation(spark):
     assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == want
 
 
+def test_words_before_any_punctuation_and_after_forgetting():
+    rng = random.Random(4)
+    letters = lambda: "".join(rng.choices("abstéñA", k=rng.randint(1, 6)))
+    marks = lambda: "".join(rng.choices(string.punctuation, k=rng.randint(0, 4)))
+    texts = [" ".join(letters() + marks() for _ in range(9)) for _ in range(300)]
+    with open(word_tokens.tokenizer_path(), encoding="utf-8") as fh:
+        encoder = word_tokens.WordEncoder(fh.read(), keep_words=100)
+    for k in range(0, len(texts), 20):
+        got = [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts[k:k + 20])]
+        assert got == [encoder.library.encode(t, add_special_tokens=False).ids for t in texts[k:k + 20]]
+
+
 def test_clashing_column_names(spark):
     rows = [(k, "menu\nown text %d" % k, f"s{k}", "mine", 7) for k in range(12)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _kept string, _id int")
