@@ -1,10 +1,10 @@
 """Corpus operators against brute-force versions and round trips, on small odd rows."""
 
-import random
-import string
 import hashlib
 import os
+import random
 import re
+import string
 import zlib
 
 import numpy as np
