@@ -29,3 +29,11 @@ def test_history_shuffles_no_rows_per_provider(spark):
     got = comparisons.plan_rate_history(*rates_and_providers(spark), versions)
     assert shuffles_after(got, "Generate explode(npis") == 0
     assert {(r["npi"], r["rate"]) for r in got.collect()} == {("x", 5.0), ("y", 5.0), ("z", 5.0)}
+
+
+def test_market_rates_shuffle_rows_per_provider_once(spark):
+    states = spark.createDataFrame([(n, "CA") for n in "xy"], "npi string, state string")
+    got = comparisons.provider_market_rates(*rates_and_providers(spark), states)
+    assert shuffles_after(got, "SortMergeJoin") == 1
+    assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {(r["npi"], r["provider_rate"]) for r in got.collect()} == {("x", 5.0), ("y", 5.0)}
