@@ -37,3 +37,16 @@ def test_market_rates_shuffle_rows_per_provider_once(spark):
     assert shuffles_after(got, "SortMergeJoin") == 1
     assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
     assert {(r["npi"], r["provider_rate"]) for r in got.collect()} == {("x", 5.0), ("y", 5.0)}
+
+
+def matched(spark):
+    return spark.createDataFrame([(n, "CA", "T", r, "A", "CPT", "negotiated") for n in "xy" for r in (1.0, 2.0, 6.0)],
+                                 "npi string, state string, taxonomy_code string, negotiated_rate double, billing_code string, "
+                                 "billing_code_type string, negotiated_type string")
+
+
+def test_rates_by_taxonomy_shuffle_matched_rows_by_their_key_only(spark):
+    got = reports.rates_by_taxonomy(matched(spark))
+    assert shuffles_after(got, "SortMergeJoin") == 0
+    assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[4:] for r in got.collect()] == [(6, 2, 1.0, 6.0, 2.0)]
