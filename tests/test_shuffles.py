@@ -50,3 +50,9 @@ def test_rates_by_taxonomy_shuffle_matched_rows_by_their_key_only(spark):
     assert shuffles_after(got, "SortMergeJoin") == 0
     assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r)[4:] for r in got.collect()] == [(6, 2, 1.0, 6.0, 2.0)]
+
+
+def test_rates_by_state_shuffle_matched_rows_by_their_key_only(spark):
+    got = reports.rates_by_state(matched(spark))
+    assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[4:] for r in got.collect()] == [(6, 2, 2.0)]
