@@ -56,3 +56,9 @@ def test_rates_by_state_shuffle_matched_rows_by_their_key_only(spark):
     got = reports.rates_by_state(matched(spark))
     assert "rangepartitioning" not in got._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r)[4:] for r in got.collect()] == [(6, 2, 2.0)]
+
+
+def test_rate_range_shuffles_rows_per_provider_once(spark):
+    got = reports.provider_rate_range(*rates_and_providers(spark))
+    assert shuffles_after(got, "SortMergeJoin") == 1
+    assert {(r["npi"], r["min_rate"], r["max_rate"]) for r in got.collect()} == {(n, 5.0, 7.0) for n in "xyz"}
