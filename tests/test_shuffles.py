@@ -62,3 +62,15 @@ def test_rate_range_shuffles_rows_per_provider_once(spark):
     got = reports.provider_rate_range(*rates_and_providers(spark))
     assert shuffles_after(got, "SortMergeJoin") == 1
     assert {(r["npi"], r["min_rate"], r["max_rate"]) for r in got.collect()} == {(n, 5.0, 7.0) for n in "xyz"}
+
+
+def test_claims_and_their_rates_are_shuffled_once(spark):
+    service = ("p", "x", "A", "CPT", "professional", "")
+    columns = ", ".join(f"{c} string" for c in claims.CLAIM_SERVICE)
+    bills = spark.createDataFrame([(*service, d, 4.0) for d in ("2026-09-15", "2026-10-15", None)],
+                                  f"{columns}, service_date string, paid double")
+    history = spark.createDataFrame([(*service, "2026-10-01", None, 5.0)], f"{columns}, valid_from string, valid_to string, rate double")
+    got = claims.reprice_claims(bills, history)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    assert {(r["service_date"], r["rate"], r["underpaid"]) for r in got.collect()} == {
+        ("2026-09-15", None, None), ("2026-10-15", 5.0, 1.0), (None, None, None)}
