@@ -74,3 +74,10 @@ def test_claims_and_their_rates_are_shuffled_once(spark):
     assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
     assert {(r["service_date"], r["rate"], r["underpaid"]) for r in got.collect()} == {
         ("2026-09-15", None, None), ("2026-10-15", 5.0, 1.0), (None, None, None)}
+
+
+def test_staged_files_lie_in_few_parts(spark, scratch):
+    jobs.resume_staging_after_stop(spark, data_dir("sf0.01"), f"{scratch}/store")
+    folders = [[f for f in os.listdir(d.path) if f.endswith(".parquet")] for d in os.scandir(f"{scratch}/store/rates") if d.is_dir()]
+    # Each step has eight tasks; a file lies in one of them, or in a few if it is large.
+    assert sum(map(len, folders)) < 3 * len(folders)
