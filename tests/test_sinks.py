@@ -39,3 +39,20 @@ def test_dynamic_replace_keeps_other_codes(spark, scratch):
     again = {r["billing_code"]: (r["rate_rows"], r["replaced"])
              for r in replace_codes(spark, second, f"{scratch}/store").collect()}
     assert again == out
+
+
+def test_references_of_a_file_lie_together(spark, scratch):
+    from pathlib import Path
+
+    from pricelens.operators.references import local_references
+    from pricelens.sources import elements
+
+    # Made-up references of five files, spread over all tasks.
+    staged = spark.range(400).repartition(8).selectExpr(
+        "concat('f', id % 5) AS source_file", "id AS idx",
+        """concat('{"provider_group_id": ', id, ', "provider_groups": [{"npi": [', id, ', "7"]}]}') AS element""")
+    refs = local_references(elements.valid_references_from_parsed(elements.parse_references(staged)))
+    exports.write_references_json(refs, f"{scratch}/refs")
+    back = exports.read_references_json(spark, f"{scratch}/refs").collect()
+    assert sorted((r["source_file"], r["provider_group_id"]) for r in back) == sorted((f"f{k % 5}", k) for k in range(400))
+    assert len(list(Path(f"{scratch}/refs").rglob("*.json"))) < 5 + 8
