@@ -1,6 +1,7 @@
 """Column functions on small rows built here, odd values included."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -51,3 +52,11 @@ def test_document_dates(spark):
     got = [r[0] for r in df.select(parse_document_date(F.col("s"))).collect()]
     d = dt.date(2026, 11, 1)
     assert got == [d, d, d, None, None, None]
+
+
+def test_rate_text_is_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes, about ten times slower."""
+    text = spark.range(10).select(format_rate(F.col("id") / 3).alias("t"))
+    code = text._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    assert 0 < max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8_000
