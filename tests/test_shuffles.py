@@ -81,3 +81,11 @@ def test_staged_files_lie_in_few_parts(spark, scratch):
     folders = [[f for f in os.listdir(d.path) if f.endswith(".parquet")] for d in os.scandir(f"{scratch}/store/rates") if d.is_dir()]
     # Each step has eight tasks; a file lies in one of them, or in a few if it is large.
     assert sum(map(len, folders)) < 3 * len(folders)
+
+
+def test_unknown_ids_are_counted_from_one_pass_over_the_rates(spark):
+    rates = spark.createDataFrame([("f", 1), ("f", 2), ("f", 2), ("f", 3), ("g", 1)], "source_file string, provider_reference bigint")
+    known = spark.createDataFrame([("f", 1), ("f", 1), ("g", 1), ("g", 2)], "source_file string, provider_group_id bigint")
+    got = reports.unknown_provider_references(rates, known)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 2
+    assert [tuple(r) for r in got.collect()] == [("f", 3, 2, 4)]
