@@ -2,8 +2,11 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from pricelens import jobs
 from pricelens.operators import claims, comparisons, reports
+from pricelens.plans import manifest
 from tests.conftest import data_dir
 
 RATE = ("source_file string, provider_reference bigint, negotiated_rate double, billing_code string, billing_code_type string, "
@@ -89,3 +92,13 @@ def test_unknown_ids_are_counted_from_one_pass_over_the_rates(spark):
     got = reports.unknown_provider_references(rates, known)
     assert got._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 2
     assert [tuple(r) for r in got.collect()] == [("f", 3, 2, 4)]
+
+
+def test_rate_changes_shuffle_no_rows_per_provider(spark):
+    rates, providers = rates_and_providers(spark)
+    later = rates.withColumns({"source_file": F.lit("g"), "negotiated_rate": F.col("negotiated_rate") * 2})
+    files = spark.createDataFrame([("p", "f", "old"), ("p", "g", "new")], "plan_key string, source_file string, side string")
+    got = manifest.plan_rate_changes(rates.union(later), providers.union(providers.withColumn("source_file", F.lit("g"))), files)
+    assert shuffles_after(got, "Generate explode(npis") == 0
+    assert {(r["npi"], r["old_rate"], r["new_rate"], r["pct_change"]) for r in got.collect()} == {
+        (n, 5.0, 10.0, 100.0) for n in "xyz"}
