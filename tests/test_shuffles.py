@@ -102,3 +102,13 @@ def test_rate_changes_shuffle_no_rows_per_provider(spark):
     assert shuffles_after(got, "Generate explode(npis") == 0
     assert {(r["npi"], r["old_rate"], r["new_rate"], r["pct_change"]) for r in got.collect()} == {
         (n, 5.0, 10.0, 100.0) for n in "xyz"}
+
+
+def test_price_index_shuffles_only_sums_after_rows_per_provider(spark):
+    rates, providers = rates_and_providers(spark)
+    other = rates.withColumns({"source_file": F.lit("g"), "negotiated_rate": F.col("negotiated_rate") * 4})
+    files = spark.createDataFrame([("p", "f"), ("q", "g")], "plan_key string, source_file string")
+    got = comparisons.plan_price_index(rates.union(other), providers.union(providers.withColumn("source_file", F.lit("g"))), files)
+    assert shuffles_after(got, "Generate explode(npis") == 1
+    assert {(r["plan_key"], r["services"], round(r["price_index"], 9), r["lowest"]) for r in got.collect()} == {
+        ("p", 3, 0.5, 3), ("q", 3, 2.0, 0)}
