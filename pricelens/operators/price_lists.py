@@ -10,18 +10,24 @@ from pricelens.functions.json_values import json_text
 HOLDER = ["source_file", "provider_reference"]
 
 
-def shared_price_lists(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def list_sums(prices: DataFrame) -> DataFrame:
+    """What tells price lists apart: per provider id and document, ``prices`` (their number), ``a`` and ``b``.
+
+    ``prices`` has distinct rates.  A list is the set of a provider id's rates within a
+    document, compared over all other columns: by its size and two 64-bit sums over its rows'
+    hashes, so that no list has to fit in a task.
+    """
+    columns = [c for c in prices.columns if c not in HOLDER]
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)"))
+    return prices.groupBy(*HOLDER).agg(F.count(F.lit(1)).alias("prices"), total(1).alias("a"), total(2).alias("b"))
+
+
+def shared_price_lists(prices: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every provider id's price list with the first identical one, and the distinct lists.
 
-    A list is the set of a provider id's rates within a document, compared over all other
-    columns.  Sets are compared by their size and two 64-bit sums over their rows' hashes,
-    so that no list has to fit in a task.  Returns rows of source_file, provider_reference,
+    ``lists`` comes from :func:`list_sums`.  Returns rows of source_file, provider_reference,
     prices, holders, first_source_file and first_reference; and the first holders' rates.
     """
-    prices = rates.distinct()
-    columns = [c for c in rates.columns if c not in HOLDER]
-    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)"))
-    lists = prices.groupBy(*HOLDER).agg(F.count(F.lit(1)).alias("prices"), total(1).alias("a"), total(2).alias("b"))
     same = lists.groupBy("prices", "a", "b").agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct(*HOLDER)).alias("first"))
     found = lists.join(same, ["prices", "a", "b"]).select(
         *HOLDER, "prices", "holders", F.col("first.source_file").alias("first_source_file"),

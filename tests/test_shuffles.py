@@ -1,5 +1,6 @@
 """Rows per provider, of which there are many times more than rates, are moved as little as possible."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -112,3 +113,16 @@ def test_price_index_shuffles_only_sums_after_rows_per_provider(spark):
     assert shuffles_after(got, "Generate explode(npis") == 1
     assert {(r["plan_key"], r["services"], round(r["price_index"], 9), r["lowest"]) for r in got.collect()} == {
         ("p", 3, 0.5, 3), ("q", 3, 2.0, 0)}
+
+
+def test_price_lists_are_compared_without_moving_their_rates_again(spark, scratch):
+    def item(code, rate, ids):
+        price = {"negotiated_rate": rate, "negotiated_type": "negotiated"}
+        return json.dumps({"billing_code": code, "negotiated_rates": [{"provider_references": ids, "negotiated_prices": [price]}]})
+
+    spark.createDataFrame([("f", 0, item("A", 5, [1, 2, 3])), ("f", 1, item("B", 7, [1, 2])), ("f", 2, item("B", 7, [2]))],
+                          "source_file string, idx bigint, element string").write.parquet(f"{scratch}/in/item_elements.parquet")
+    got = jobs.shared_price_lists(spark, f"{scratch}/in", f"{scratch}/out")
+    assert "billing_code" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == {("f", 1, 2, 2, "f", 1), ("f", 2, 2, 2, "f", 1), ("f", 3, 1, 1, "f", 3)}
+    assert spark.read.parquet(f"{scratch}/out/distinct").count() == 3
