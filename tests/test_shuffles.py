@@ -126,3 +126,14 @@ def test_price_lists_are_compared_without_moving_their_rates_again(spark, scratc
     assert "billing_code" not in got._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in got.collect()} == {("f", 1, 2, 2, "f", 1), ("f", 2, 2, 2, "f", 1), ("f", 3, 1, 1, "f", 3)}
     assert spark.read.parquet(f"{scratch}/out/distinct").count() == 3
+
+
+def test_rate_statistics_need_no_row_per_provider_id(spark):
+    key = ("A", "CPT", "negotiated")
+    prices = spark.createDataFrame([("f", *key, 5.0, [1, 2, 2]), ("f", *key, 8.0, [2, None]), ("g", *key, 0.0, [1])],
+                                   "source_file string, billing_code string, billing_code_type string, negotiated_type string, "
+                                   "negotiated_rate double, ids array<bigint>")
+    got = reports.rate_stats_by_code(prices)
+    # Only the distinct providers are taken from single ids, which are moved as lists.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Generate explode(ids") == 1
+    assert [tuple(r)[3:] for r in got.collect()] == [(6, 0.0, 8.0, 31 / 6, 5.0, 4)]
